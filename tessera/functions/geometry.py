@@ -143,6 +143,17 @@ def geom_type_ddl() -> str:
     return GEOMETRY_TYPE.simpleString()
 
 
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once and bound to ``v``.
+
+    Spark has no let-binding inside an expression, and a Column used twice is
+    evaluated twice (higher-order functions get no common-subexpression
+    elimination).  A one-element ``transform`` binds the value as a lambda
+    variable, so nested helpers stay linear in size and cost.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda a, b: a + b)
 
@@ -154,6 +165,58 @@ def _segments(pts: Column) -> Column:
                                        F.slice(pts, 2, n - 1).alias("b")))
 
 
+_XY = "struct<x:double,y:double>"
+_SEGS = f"array<struct<a:{_XY},b:{_XY}>>"
+
+
+def _polygon_centroid(rings: Column) -> Column:
+    """``struct<a, x, y>``: total area and area centroid of shifted rings (shell first)."""
+    def signed(r):
+        return _let(F.coalesce(_segments(r["pts"]), F.array().cast(_SEGS)), lambda segs: _let(
+            F.transform(segs, lambda s: F.struct(
+                (s["a"]["x"] * s["b"]["y"] - s["b"]["x"] * s["a"]["y"]).alias("c"),
+                (s["a"]["x"] + s["b"]["x"]).alias("sx"),
+                (s["a"]["y"] + s["b"]["y"]).alias("sy"))),
+            lambda terms: _let(_sum(F.transform(terms, lambda t: t["c"])) / F.lit(2.0),
+                               lambda area: _let(
+                F.signum(area) * F.when(r["shell"], F.lit(1.0)).otherwise(F.lit(-1.0)),
+                lambda sign: F.struct(
+                    (sign * area).alias("a"),
+                    (sign * _sum(F.transform(terms, lambda t: t["sx"] * t["c"])) / F.lit(6.0))
+                    .alias("mx"),
+                    (sign * _sum(F.transform(terms, lambda t: t["sy"] * t["c"])) / F.lit(6.0))
+                    .alias("my"))))))
+
+    return _let(F.transform(rings, signed), lambda poly: _let(
+        _sum(F.transform(poly, lambda t: t["a"])), lambda area: F.struct(
+            area.alias("a"),
+            F.try_divide(_sum(F.transform(poly, lambda t: t["mx"])), area).alias("x"),
+            F.try_divide(_sum(F.transform(poly, lambda t: t["my"])), area).alias("y"))))
+
+
+def _line_centroid(rings: Column) -> Column:
+    """``struct<a, x, y>``: total length and length-weighted midpoint of shifted rings."""
+    segs = F.flatten(F.transform(rings, lambda r: F.coalesce(
+        _segments(r["pts"]), F.array().cast(_SEGS))))
+    weighted = F.transform(segs, lambda s: F.struct(
+        F.sqrt(F.pow(s["b"]["x"] - s["a"]["x"], 2) + F.pow(s["b"]["y"] - s["a"]["y"], 2))
+        .alias("w"),
+        ((s["a"]["x"] + s["b"]["x"]) / 2).alias("mx"),
+        ((s["a"]["y"] + s["b"]["y"]) / 2).alias("my")))
+    return _let(weighted, lambda ws: _let(
+        _sum(F.transform(ws, lambda t: t["w"])), lambda length: F.struct(
+            length.alias("a"),
+            F.try_divide(_sum(F.transform(ws, lambda t: t["w"] * t["mx"])), length).alias("x"),
+            F.try_divide(_sum(F.transform(ws, lambda t: t["w"] * t["my"])), length).alias("y"))))
+
+
+def _point_centroid(rings: Column) -> Column:
+    """``struct<x, y>``: mean of all shifted vertices."""
+    return _let(F.flatten(F.transform(rings, lambda r: r["pts"])), lambda verts: F.struct(
+        F.try_divide(_sum(F.transform(verts, lambda v: v["x"])), F.size(verts)).alias("x"),
+        F.try_divide(_sum(F.transform(verts, lambda v: v["y"])), F.size(verts)).alias("y")))
+
+
 def centroid(geom: Column) -> Column:
     """Planar centroid ``struct<x, y>`` of a geometry; NULL when NULL or empty.
 
@@ -163,69 +226,35 @@ def centroid(geom: Column) -> Column:
     lines.  Lines are weighted by segment length; with zero total length the
     vertices are averaged.  Coordinates are shifted to the first vertex before
     summing, so small polygons far from the origin keep their precision.
+    Every intermediate is bound once, so the cost is linear in the vertices.
     """
     rings = F.flatten(F.transform(geom["parts"], lambda p: F.transform(
         p["rings"], lambda r, i: F.struct(p["dim"].alias("dim"), (i == 0).alias("shell"),
-                                          r.alias("pts")))))
+                                          F.transform(r, lambda v: F.struct(
+                                              v["x"].alias("x"), v["y"].alias("y")))
+                                          .alias("pts")))))
     live = F.filter(rings, lambda r: F.size(r["pts"]) > 0)
-    top = F.array_max(F.transform(live, lambda r: r["dim"]))
-    used = F.filter(live, lambda r: r["dim"] == top)
-    origin = used[0]["pts"][0]
-    x0, y0 = origin["x"], origin["y"]
-
-    def sx(v):
-        return v["x"] - x0
 
-    def sy(v):
-        return v["y"] - y0
+    def with_live(lv):
+        return _let(F.array_max(F.transform(lv, lambda r: r["dim"])), lambda top: _let(
+            F.filter(lv, lambda r: r["dim"] == top), lambda used: _let(
+                used[0]["pts"][0], lambda o: _let(
+                    F.transform(used, lambda r: r.withField("pts", F.transform(
+                        r["pts"], lambda v: F.struct((v["x"] - o["x"]).alias("x"),
+                                                     (v["y"] - o["y"]).alias("y"))))),
+                    lambda sh: shifted(top, o, sh)))))
 
-    # Polygon rule.
-    def ring_area(r):
-        return _sum(F.transform(_segments(r["pts"]), lambda s: sx(s["a"]) * sy(s["b"])
-                                - sx(s["b"]) * sy(s["a"]))) / F.lit(2.0)
+    def shifted(top, o, sh):
+        def moved(c):
+            return F.struct((c["x"] + o["x"]).alias("x"), (c["y"] + o["y"]).alias("y"))
+        line = _line_centroid(sh)
+        return _let(F.when(top == 2, _polygon_centroid(sh)), lambda pc: _let(
+            F.when(top >= 1, line), lambda lc: F.when((top == 2) & (pc["a"] != 0), moved(pc))
+            .when((top >= 1) & (lc["a"] != 0), moved(lc))
+            .otherwise(moved(_point_centroid(sh)))))
 
-    def ring_moment(r, axis):
-        f = sx if axis == "x" else sy
-        return _sum(F.transform(_segments(r["pts"]), lambda s: (f(s["a"]) + f(s["b"])) * (
-            sx(s["a"]) * sy(s["b"]) - sx(s["b"]) * sy(s["a"])))) / F.lit(6.0)
-
-    def signed(r):
-        a = ring_area(r)
-        s = F.signum(a) * F.when(r["shell"], F.lit(1.0)).otherwise(F.lit(-1.0))
-        return F.struct((s * a).alias("a"), (s * ring_moment(r, "x")).alias("mx"),
-                        (s * ring_moment(r, "y")).alias("my"))
-
-    poly = F.transform(used, signed)
-    area = _sum(F.transform(poly, lambda t: t["a"]))
-    poly_c = F.struct((_sum(F.transform(poly, lambda t: t["mx"])) / area + x0).alias("x"),
-                      (_sum(F.transform(poly, lambda t: t["my"])) / area + y0).alias("y"))
-
-    # Line rule (also the fallback for zero-area polygons).
-    segs = F.flatten(F.transform(used, lambda r: F.coalesce(
-        _segments(r["pts"]), F.array().cast("array<struct<a:struct<x:double,y:double,z:double>,"
-                                           "b:struct<x:double,y:double,z:double>>>"))))
-
-    def seg_len(s):
-        return F.sqrt(F.pow(s["b"]["x"] - s["a"]["x"], 2) + F.pow(s["b"]["y"] - s["a"]["y"], 2))
-
-    length = _sum(F.transform(segs, seg_len))
-    line_c = F.struct(
-        (_sum(F.transform(segs, lambda s: seg_len(s) * (sx(s["a"]) + sx(s["b"])) / 2)) / length
-         + x0).alias("x"),
-        (_sum(F.transform(segs, lambda s: seg_len(s) * (sy(s["a"]) + sy(s["b"])) / 2)) / length
-         + y0).alias("y"))
-
-    # Point rule (also the fallback for zero-length lines).
-    verts = F.flatten(F.transform(used, lambda r: r["pts"]))
-    npts = F.size(verts).cast("double")
-    point_c = F.struct((_sum(F.transform(verts, sx)) / npts + x0).alias("x"),
-                       (_sum(F.transform(verts, sy)) / npts + y0).alias("y"))
-
-    nonempty = geom.isNotNull() & (F.size(live) > 0)
-    return (F.when(~nonempty, F.lit(None))
-            .when((top == 2) & (area != 0), poly_c)
-            .when((top >= 1) & (length != 0), line_c)
-            .otherwise(point_c))
+    return F.when(geom.isNotNull() & (F.size(live) > 0), _let(live, with_live)) \
+        .cast(_XY)
 
 
 def _num(c: Column) -> Column:
@@ -275,11 +304,14 @@ def to_wkt(geom: Column) -> Column:
 def bounds(geom: Column) -> Column:
     """``struct<min_x, min_y, max_x, max_y>`` over all vertices; NULL when none."""
     verts = F.flatten(F.flatten(F.transform(geom["parts"], lambda p: p["rings"])))
-    xs = F.transform(verts, lambda v: v["x"])
-    ys = F.transform(verts, lambda v: v["y"])
-    return F.when(F.size(verts) > 0, F.struct(
-        F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
-        F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y")))
+
+    def box(vs):
+        xs = F.transform(vs, lambda v: v["x"])
+        ys = F.transform(vs, lambda v: v["y"])
+        return F.when(F.size(vs) > 0, F.struct(
+            F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
+            F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y")))
+    return F.when(geom.isNotNull(), _let(verts, box))
 
 
 def to_wgs84_by(geom: Column, srid: Column) -> Column:

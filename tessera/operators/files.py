@@ -29,7 +29,9 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Listing of the files under ``folder`` as ``(path, length, modification_time)``.
 
     Only metadata columns are selected, so ``binaryFile`` never reads file
-    contents.  A missing folder gives an empty listing instead of an error.
+    contents.  The source skips zero-byte files, which a download check
+    treats as absent anyway.  A missing folder gives an empty listing instead
+    of an error.
     """
     schema = "path string, length bigint, modification_time timestamp"
     try:
@@ -40,7 +42,7 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
             return spark.createDataFrame([], schema)
         raise
     return df.select(F.regexp_replace("path", "^file:", "").alias("path"), "length",
-                     "modification_time")
+                     F.col("modificationTime").alias("modification_time"))
 
 
 def children_of(listing: DataFrame, folder: str) -> DataFrame:
