@@ -35,19 +35,19 @@ def gtfs_seconds(col: Column | str) -> Column:
 def as_int(col: Column | str) -> Column:
     """Integer value of a raw text field, surrounding spaces ignored; NULL otherwise."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(_INT_PATTERN), t.cast("decimal(38,0)")).cast("int")
+    return F.when(t.rlike(_INT_PATTERN), t).try_cast("int")
 
 
 def as_long(col: Column | str) -> Column:
     """Long value of a raw text field, surrounding spaces ignored; NULL otherwise."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(_INT_PATTERN), t.cast("decimal(38,0)")).cast("long")
+    return F.when(t.rlike(_INT_PATTERN), t).try_cast("long")
 
 
 def as_double(col: Column | str) -> Column:
     """Double value of a raw text field, surrounding spaces ignored; NULL otherwise."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(_NUM_PATTERN), t.cast("double"))
+    return F.when(t.rlike(_NUM_PATTERN), t).try_cast("double")
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.region import QUEBEC_CODES, region_match
 from ..tables import read_distinct, read_table
+from ..workers import ship_package
 
 # Facility source files and the facility kind each one holds.
 FILE_KINDS = (
@@ -110,6 +111,7 @@ def region_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     vals = (read_table(spark, folder, "facility_rows").select("Prov_Terr")
             .unionByName(read_table(spark, folder, "geo_features").select("Prov_Terr"))
             .groupBy(F.col("Prov_Terr").alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    ship_package(spark)
     fold = F.pandas_udf(_fold, "string")
     accepted = region_match("value")
     folded_targets = sorted({_fold(pd.Series([c]))[0] for c in QUEBEC_CODES})

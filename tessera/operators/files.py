@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import checkpoint_dir, read_table
+from ..workers import ship_package
 
 RAW_DIR = "/vol/opendata/raw_data"
 DOC_DIR = "/vol/opendata/reference_docs"
@@ -172,6 +173,7 @@ def extract_archives(spark: SparkSession, archive_paths: DataFrame, dest: str,
     Returns ``(archive, member, size_bytes, outcome, loadable)``.
     """
     checkpoint_dir(spark)
+    ship_package(spark)
     listed = archive_paths.select("archive_path").mapInPandas(
         _list_members, "archive_path string, member string, size_bytes bigint")
     planned = listed.withColumn("outcome", member_outcome("member")).checkpoint()

@@ -145,6 +145,8 @@ def _decode_series(blobs: pd.Series) -> pd.DataFrame:
 
 def decode_geometry(blob: Column | str) -> Column:
     """The working geometry struct of a GeoPackage blob column; NULL blob gives NULL."""
+    from ..workers import ship_package
+    ship_package()
     c = F.col(blob) if isinstance(blob, str) else blob
     g = _decode_series(c)
     return F.when(c.isNotNull(), g)
