@@ -23,6 +23,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,12 +236,15 @@ def load_layers_entry(spark, inputs: Inputs, entry, schema: str, sizes, fmt,
 
 
 def run_setup(spark: SparkSession, inputs: Inputs, schema: str, mode: str = "quick",
-              location: str | None = None, fmt: str = "parquet") -> DataFrame:
+              location: str | None = None, fmt: str = "parquet",
+              concurrent_loads: int = 4) -> DataFrame:
     """Load every manifest entry of the mode's tiers and return the report.
 
     A missing facility CSV or single-layer GeoPackage stops the run with an
     error naming it; a missing feed or multi-layer file is skipped and its
-    tables are left as they were.
+    tables are left as they were.  Loads of different files are independent
+    Spark jobs; up to ``concurrent_loads`` of them are submitted at once so
+    that small tables do not leave the cluster idle while a large one runs.
     """
     if mode not in MODE_TIERS:
         raise ValueError(f"mode must be one of {sorted(MODE_TIERS)}, not {mode!r}")
@@ -250,18 +254,22 @@ def run_setup(spark: SparkSession, inputs: Inputs, schema: str, mode: str = "qui
     sizes = {r["file_name"]: int(r["length"]) for r in inputs.file_sizes().collect()}
     light = [e for e in entries if e["tier"] == "light"]
     heavy = [e for e in entries if e["tier"] == "heavy"]
-    missing = [e["file_name"] for e in heavy
-               if e["kind"] == "geo" and not _present(sizes, e["file_name"])]
+    missing = [e["file_name"] for e in light + heavy
+               if e["kind"] in ("csv", "geo") and not _present(sizes, e["file_name"])]
     if missing:
-        raise FileNotFoundError(f"heavy inputs missing or empty: {missing}")
-    results: list[LoadResult] = []
-    for e in light + heavy:
+        raise FileNotFoundError(f"inputs missing or empty: {missing}")
+
+    def run(e) -> list[LoadResult]:
         if e["kind"] == "csv":
-            results.append(load_csv_entry(spark, inputs, e, schema, sizes, fmt))
-        elif e["kind"] == "gtfs":
-            results.extend(load_gtfs_entry(spark, inputs, e, schema, sizes, fmt))
-        elif e["kind"] == "geo":
-            results.append(load_geo_entry(spark, inputs, e, schema, sizes, fmt))
-        elif e["kind"] == "geo_layers":
-            results.extend(load_layers_entry(spark, inputs, e, schema, sizes, fmt))
-    return report(spark, results)
+            return [load_csv_entry(spark, inputs, e, schema, sizes, fmt)]
+        if e["kind"] == "gtfs":
+            return load_gtfs_entry(spark, inputs, e, schema, sizes, fmt)
+        if e["kind"] == "geo":
+            return [load_geo_entry(spark, inputs, e, schema, sizes, fmt)]
+        if e["kind"] == "geo_layers":
+            return load_layers_entry(spark, inputs, e, schema, sizes, fmt)
+        return []
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_loads)) as pool:
+        done = list(pool.map(run, light + heavy))
+    return report(spark, [r for rs in done for r in rs])
