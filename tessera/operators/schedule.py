@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import as_double, as_int, gtfs_seconds, trimmed_or_null
-from ..tables import read_distinct, read_distinct_by
+from ..tables import read_distinct, read_distinct_by, tune_session
 
 TRIP = ["feed", "trip_id"]
 
@@ -336,3 +336,46 @@ SELECT feed, stop_id, route_id, direction_id, service_id, count(*) AS departures
        (max(t) - min(t)) / (count(*) - 1) AS mean_headway_s, max(gap) AS max_headway_s
 FROM g GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def stop_times_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stop time of a known trip with route, service, times in seconds and stop position.
+
+    Stop times are deduplicated with a shuffle on the trip key, which the
+    inner join with trips reuses.  The stop lookup is skewed (a hub stop
+    carries a large share of all stop times): the stops side is one row per
+    stop, so adaptive execution broadcasts it when its measured size is under
+    the broadcast threshold, and otherwise splits the hub's partition across
+    tasks with its skew-join handling instead of sending it to one task.
+    """
+    tune_session(spark)
+    st = stop_times_by_trip(spark, folder)
+    trips = (read_distinct(spark, folder, "gtfs_trips")
+             .select("feed", "trip_id", "route_id", "service_id").dropDuplicates(TRIP))
+    stops = (read_distinct(spark, folder, "gtfs_stops")
+             .select("feed", "stop_id", as_double("stop_lat").alias("stop_lat"),
+                     as_double("stop_lon").alias("stop_lon"))
+             .dropDuplicates(["feed", "stop_id"]))
+    return (st.join(trips, TRIP)
+            .join(stops, ["feed", "stop_id"], "left")
+            .select("feed", "trip_id", F.col("seq").alias("stop_sequence"), "stop_id",
+                    "route_id", "service_id", F.col("arr_s").alias("arrival_s"),
+                    F.col("dep_s").alias("departure_s"), "stop_lat", "stop_lon"))
+
+
+STOP_TIMES_ENRICHED_SQL = f"""
+WITH st AS (SELECT DISTINCT * FROM gtfs_stop_times),
+tr AS (SELECT DISTINCT feed, trip_id, route_id, service_id FROM gtfs_trips),
+sp AS (SELECT DISTINCT feed, stop_id,
+         CASE WHEN regexp_full_match(trim(stop_lat), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(stop_lat) AS DOUBLE) END AS stop_lat,
+         CASE WHEN regexp_full_match(trim(stop_lon), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(stop_lon) AS DOUBLE) END AS stop_lon FROM gtfs_stops)
+SELECT st.feed, st.trip_id,
+       CASE WHEN regexp_full_match(trim(st.stop_sequence), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(st.stop_sequence) AS INTEGER) END AS stop_sequence,
+       st.stop_id, tr.route_id, tr.service_id,
+       {_TIME.format(c='st.arrival_time')} AS arrival_s, {_TIME.format(c='st.departure_time')} AS departure_s,
+       sp.stop_lat, sp.stop_lon
+FROM st JOIN tr USING (feed, trip_id) LEFT JOIN sp USING (feed, stop_id)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import clean_name
+from ..functions.names import clean_name, normalize_columns
 from ..functions.region import QUEBEC_CODES, region_match
 from ..tables import fresh_schema, overwrite_table, read_table, table_inventory, tune_session
 from .loads import LoadResult, ingest_rows, report, route_layers
@@ -347,3 +347,32 @@ SELECT table_name, position, raw_name, clean_name,
        clean_name = '' OR count(*) OVER (PARTITION BY table_name, clean_name) > 1 AS collides
 FROM c
 """
+
+
+def quebec_facilities_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """All Quebec facility records of the four files in one table, exact repeats once.
+
+    Each row is tagged with the target table of its source file; the manifest
+    is a handful of rows, so the lookup is a broadcast join.  The table is
+    written to a new schema and read back.
+    """
+    inputs, schema = _start(spark, folder)
+    rows = inputs._t("facility_rows")
+    kept = rows.where(region_match("Prov_Terr", QUEBEC_CODES)).distinct()
+    files = (inputs.manifest().where(F.col("kind") == "csv")
+             .select(F.col("file_name").alias("source_file"), "table_name"))
+    combined = normalize_columns(kept.join(F.broadcast(files), "source_file")
+                                 .select("table_name", *rows.columns))
+    overwrite_table(spark, combined, f"{schema}.quebec_facilities")
+    return spark.table(f"{schema}.quebec_facilities")
+
+
+QUEBEC_FACILITIES_COMBINED_SQL = f"""
+SELECT m.table_name, f."Index" AS index, f.source_file, f.Facility_Name AS facility_name,
+       f.Facility_Type AS facility_type, f.Full_Addr AS full_addr, f.City AS city,
+       f.Postal_Code AS postal_code, f.Prov_Terr AS prov_terr, f.CSDuid AS csduid,
+       f.CSDname AS csdname, f.Latitude AS latitude, f.Longitude AS longitude,
+       f.Data_Provider AS data_provider
+FROM (SELECT DISTINCT * FROM facility_rows WHERE Prov_Terr IN {_QC}) f
+JOIN load_manifest m ON m.file_name = f.source_file AND m.kind = 'csv'
+"""
