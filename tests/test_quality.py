@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from conftest import ODD, SMALL, assert_same_rows
-from tessera.operators import profile, schedule, validation
+from tessera.operators import profile, proximity, schedule, validation
 from tessera.plans import jobs
 
 CASES = [
@@ -55,3 +55,16 @@ def test_column_profile_matches_pandas(spark, folder):
             vals = s.dropna().map(lambda v: bytes(v) if isinstance(v, (bytes, bytearray)) else v)
             exp = (len(pdf), int(s.isna().sum()), blanks if text else 0, vals.nunique())
             assert got[(t, c)] == exp, (t, c, got[(t, c)], exp)
+
+
+PROXIMITY = [
+    (proximity.nearest_stop_per_facility, proximity.NEAREST_STOP_PER_FACILITY_SQL),
+    (proximity.facilities_near_transit, proximity.FACILITIES_NEAR_TRANSIT_SQL),
+    (proximity.cross_feed_transfer_stops, proximity.CROSS_FEED_TRANSFER_STOPS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+@pytest.mark.parametrize("job,sql", PROXIMITY, ids=[c[0].__name__ for c in PROXIMITY])
+def test_proximity_matches_brute_force(spark, folder, job, sql):
+    assert_same_rows(job(spark, folder), folder, sql)
