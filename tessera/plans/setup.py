@@ -33,6 +33,7 @@ from ..operators.files import (LOADABLE_MEMBERS, RAW_DIR, extract_archives, file
 from ..sources.csv import read_csv
 from ..sources.gtfs import MEMBERS, read_member
 from ..tables import checkpoint_dir, ensure_schema, read_table
+from ..workers import ship_package
 from .loads import LoadResult, ingest_features, ingest_feed, ingest_rows, report, route_layers
 
 log = logging.getLogger("tessera.setup")
@@ -249,6 +250,7 @@ def run_setup(spark: SparkSession, inputs: Inputs, schema: str, mode: str = "qui
     if mode not in MODE_TIERS:
         raise ValueError(f"mode must be one of {sorted(MODE_TIERS)}, not {mode!r}")
     ensure_schema(spark, schema, location)
+    ship_package(spark)
     entries = (inputs.manifest().where(F.col("tier").isin(*MODE_TIERS[mode]))
                .orderBy("tier", "kind", "file_name").collect())
     sizes = {r["file_name"]: int(r["length"]) for r in inputs.file_sizes().collect()}

@@ -19,9 +19,7 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession | None = None) -> None:
     """Register the package with the session's workers (once per application)."""
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        return
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
