@@ -302,7 +302,7 @@ STOP_ACCESSIBILITY_SQL = """
 SELECT feed, count(*) AS stops,
   count(*) FILTER (WHERE trim(wheelchair_boarding) = '1') AS accessible,
   count(*) FILTER (WHERE trim(wheelchair_boarding) = '2') AS not_accessible,
-  count(*) FILTER (WHERE trim(wheelchair_boarding) NOT IN ('1','2')) AS unknown,
+  count(*) FILTER (WHERE coalesce(trim(wheelchair_boarding), '') NOT IN ('1','2')) AS unknown,
   count(*) FILTER (WHERE trim(wheelchair_boarding) = '1') / count(*) AS share
 FROM (SELECT DISTINCT * FROM gtfs_stops) GROUP BY feed
 """
