@@ -214,3 +214,34 @@ def test_geometry_type_round_trips_through_arrow(spark):
     df = spark.createDataFrame([(gpkg(polygon([SQUARE, HOLE])),)], "geom binary")
     g = df.select(decode_geometry("geom").alias("g")).schema["g"].dataType
     assert g == GEOMETRY_TYPE
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_pedestrian_width_matches_sql(spark, folder):
+    assert_same_rows(geo.pedestrian_width_by_surface(spark, folder), folder,
+                     geo.PEDESTRIAN_WIDTH_BY_SURFACE_SQL)
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_cycling_length_matches_python(spark, folder):
+    import pandas as pd
+    from tessera.functions.region import QUEBEC_CODES
+    pdf = pd.read_parquet(f"{folder}/geo_features.parquet")
+    pdf = pdf[(pdf["layer"] == "cycling_network") & pdf["Prov_Terr"].isin(QUEBEC_CODES)]
+    pdf = pdf.drop(columns=["fid"]).drop_duplicates()
+    exp = {}
+    for sub, blob in zip(pdf["subType"], pdf["geom"]):
+        g = decode_blob(None if blob is None else bytes(blob))
+        length = 0.0
+        for p in (g or {}).get("parts", []) if g else []:
+            if p["dim"] == 1:
+                pts = p["rings"][0]
+                length += sum(math.hypot(b["x"] - a["x"], b["y"] - a["y"])
+                              for a, b in zip(pts, pts[1:]))
+        n, km = exp.get(sub, (0, 0.0))
+        exp[sub] = (n + 1, km + length / 1000)
+    got = {r["sub_type"]: (r["segments"], r["length_km"])
+           for r in geo.cycling_length_by_type(spark, folder).collect()}
+    assert got.keys() == exp.keys()
+    for k, (n, km) in exp.items():
+        assert got[k][0] == n and math.isclose(got[k][1], km, rel_tol=1e-9, abs_tol=1e-9)
