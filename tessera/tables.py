@@ -44,16 +44,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
     Cluster sessions set ``spark.checkpoint.dir`` to a folder every executor
-    can reach.  A session without one (a local test) gets a fresh folder under
-    the warehouse directory, the one place such a session writes anyway.
+    can reach.  A session without one (a local trial) gets a folder under the
+    warehouse directory, the one place such a session writes anyway.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        wh = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-        d = f"{wh}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -62,6 +61,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage: steps that use the rows more than once do not compute
+    them again, and a lost executor costs only a reread.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def tune_session(spark: SparkSession) -> None:
     """Adaptive execution: runtime re-planning, skew-join splitting, partition coalescing.
 
