@@ -2,10 +2,9 @@
 
 Edges come from consecutive stops of each trip (stop times are partitioned by
 trip, so the ``lead`` window needs no extra shuffle) and are deduplicated
-once.  Traversals are iterative joins of a frontier with the edge table;
-every round's result is checkpointed to the shared checkpoint folder, so
-lineage stays one round deep and a lost executor recomputes one round only.
-The number of rounds is the graph's diameter, not its size.
+once.  Traversals are iterative joins that go on until nothing new is found.
+Every round is written once to the shared checkpoint folder, so a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..tables import checkpoint_dir, read_distinct, tune_session
+from ..functions.graph import component_labels
+from ..tables import read_distinct, saved, tune_session
 from .schedule import TRIP, stop_times_by_trip
 
 NODE = ["feed", "stop_id"]
@@ -29,22 +29,19 @@ def trip_edges(spark: SparkSession, folder: str) -> DataFrame:
             .distinct())
 
 
-def hop_distances(spark: SparkSession, edges: DataFrame, feed: str, start: str,
-                  max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(spark: SparkSession, edges: DataFrame, feed: str, start: str) -> DataFrame:
     """Fewest directed hops from ``(feed, start)`` to every reachable node (breadth-first)."""
-    checkpoint_dir(spark)
-    edges = edges.where(F.col("feed") == feed).checkpoint()
-    visited = spark.createDataFrame([(feed, start, 0)], "feed string, stop_id string, hops int")
-    frontier = visited
-    for k in range(1, max_rounds + 1):
-        nxt = (frontier.select("feed", F.col("stop_id").alias("src")).join(edges, ["feed", "src"])
-               .select("feed", F.col("dst").alias("stop_id")).distinct()
-               .join(visited, NODE, "left_anti")
-               .withColumn("hops", F.lit(k)).checkpoint())
-        if nxt.isEmpty():
-            break
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
+    edges = saved(spark, edges.where(F.col("feed") == feed), "edges")
+    frontier = visited = spark.range(1).select(
+        F.lit(feed).alias("feed"), F.lit(start).alias("stop_id"), F.lit(0).alias("hops"))
+    hops = 0
+    while not frontier.isEmpty():
+        hops += 1
+        reached = (frontier.select("feed", F.col("stop_id").alias("src")).join(edges, ["feed", "src"])
+                   .select("feed", F.col("dst").alias("stop_id")).distinct()
+                   .join(visited, NODE, "left_anti").withColumn("hops", F.lit(hops)))
+        frontier = saved(spark, reached, "hops")
+        visited = visited.unionByName(frontier)
     return visited
 
 
@@ -55,36 +52,21 @@ def stop_hop_distance_from_hub(spark: SparkSession, folder: str, feed: str = "no
     return hop_distances(spark, trip_edges(spark, folder), feed, hub)
 
 
-def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-               max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of an undirected graph by minimum-label propagation.
+def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph within each feed.
 
-    ``nodes``: ``(feed, stop_id)``; ``edges``: ``(feed, src, dst)``.  Each node
-    starts with its own id as label and repeatedly takes the smallest label
-    among itself and its neighbours (compared in code-point order) until no
-    label changes.  Returns ``(feed, stop_id, component, size)``.
+    ``nodes``: ``(feed, stop_id)``; ``edges``: ``(feed, src, dst)``.  A
+    component is named after its smallest ``stop_id`` in code-point order.
+    Returns ``(feed, stop_id, component, size)`` for the given nodes.
     """
-    checkpoint_dir(spark)
-    und = (edges.select("feed", "src", "dst")
-           .unionByName(edges.select("feed", F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().checkpoint())
-    labels = nodes.select(*NODE, F.col("stop_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        pushed = (und.join(labels.select("feed", F.col("stop_id").alias("src"), "label"),
-                           ["feed", "src"])
-                  .select("feed", F.col("dst").alias("stop_id"), "label"))
-        best = (labels.unionByName(pushed).groupBy(*NODE)
-                .agg(F.min(F.col("label").cast("binary")).cast("string").alias("label")))
-        changed = (best.join(labels.withColumnRenamed("label", "old"), NODE)
-                   .where(F.col("label") != F.col("old")))
-        best = best.checkpoint()
-        if changed.isEmpty():
-            labels = best
-            break
-        labels = best
-    sizes = labels.groupBy("feed", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["feed", "label"]).select(
-        *NODE, F.col("label").alias("component"), F.col("size").cast("long"))
+    def node(stop: str) -> F.Column:
+        return F.struct("feed", F.col(stop).alias("stop_id"))
+
+    linked = component_labels(spark, edges.select(node("src").alias("src"), node("dst").alias("dst")))
+    labels = (nodes.distinct().withColumn("node", node("stop_id")).join(linked, "node", "left")
+              .select(*NODE, F.coalesce("component.stop_id", "stop_id").alias("component")))
+    sizes = labels.groupBy("feed", "component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["feed", "component"]).select(*NODE, "component", "size")
 
 
 def transit_stop_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,5 +79,4 @@ def transit_stop_components(spark: SparkSession, folder: str) -> DataFrame:
               .select("feed", F.col("stop_id").alias("src"),
                       F.col("parent_station").alias("dst")))
     edges = trip_edges(spark, folder).unionByName(parent)
-    parent_nodes = parent.select("feed", F.col("dst").alias("stop_id"))
-    return components(spark, nodes.unionByName(parent_nodes).distinct(), edges)
+    return components(spark, nodes, edges)
