@@ -101,8 +101,7 @@ class Node:
                 known[k] = np.sqrt(((point - routing) ** 2).sum())
                 heapq.heappush(queue, (max(known[k] - away[-1], bound), True, k))
                 continue
-            a, b = np.searchsorted(away, (known[k] - limit, known[k] + limit))
-            b = np.searchsorted(away, known[k] + limit, "right") if limit < float("inf") else len(away)
+            a, b = np.searchsorted(away, known[k] - limit), np.searchsorted(away, known[k] + limit, "right")
             scores = vectors[a:b] @ query
             least = max([s for s in (worst, best[TOP - 1][0] if len(best) >= TOP else None) if s is not None],
                         default=-float("inf"))

@@ -22,7 +22,7 @@ PARTS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "login": (rf"(?i:user_?name|user|login|client_?id){KEY_SIGN}([A-Za-z0-9@._-]+)", 1, 3),
-    "endpoint": (r"""[A-Za-z][A-Za-z0-9+.]*://[^\s"'<>]+""", 0, 8),
+    "endpoint": (r"""[A-Za-z][A-Za-z0-9+.]{1,19}://[^\s"'<>]+""", 0, 8),
 }
 STRONG = ["assign", "access", "hex"]
 ORDER = [*PARTS, "short"]

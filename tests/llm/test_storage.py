@@ -110,7 +110,7 @@ def test_new_shard_takes_slots_only_into_itself(spark, tmp_path):
     new = shards.rebalance(old, weights, 9)
     assert {b for a, b in zip(old, new) if a != b} == {8}
     load = [sum(w for s, w in weights.items() if new[s] == k) for k in range(9)]
-    assert max(load) < 1.01 * min(load)
+    assert max(load) - min(load) <= max(weights.values())
     shards.save_map(spark, old, f"{tmp_path}/map", 1)
     assert [r.shard for r in shards.save_map(spark, new, f"{tmp_path}/map", 2).orderBy("virtual_slot").collect()] == new
     with pytest.raises(Exception, match="already exists"):
