@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from ..workers import ship_package
+from .session import prepare
 from .shingles import rolled, word_hashes
 
 #: Words in a seed; shorter items are one seed.
@@ -118,7 +118,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
 
     One row per row of ``docs`` and item.  Null and empty texts hold none.
     """
-    ship_package(spark)
+    prepare(spark)
     schema = "doc_id long, item_id long, end_word long, score double"
     found = spark.range(0).select(*[F.lit(None).cast(f.split()[1]).alias(f.split()[0]) for f in schema.split(", ")])
     for block in blocks(spark, benchmark):
@@ -137,7 +137,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
-    ship_package(spark)
+    prepare(spark)
     for block in blocks(spark, benchmark):
         def keep(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for b in batches:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from ..workers import ship_package
 from .learning import balanced_sample, held_out
+from .session import prepare
 from .vocab import broadcast_file
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -107,7 +107,7 @@ def train(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
     The vocabulary's own segmentation is counted per language.  Only counts
     reach the caller: at most one row per piece and language.
     """
-    ship_package(spark)
+    prepare(spark)
     model = broadcast_file(spark, VOCABULARY, vocabulary)
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()
                                                         & F.col("doc_id").isNotNull())
@@ -144,7 +144,7 @@ def identify(spark: SparkSession, docs: DataFrame, model: PieceModel) -> DataFra
     every text when the model knows no language.  Columns of ``docs`` that
     have these names are replaced.
     """
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
     kept = docs.drop("lang_pred", "score")
     fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table, saved
-from ..workers import ship_package
+from .session import prepare
 
 TOP = 5
 #: Vectors in a page, pages in a node, and routing vectors that order the vectors for loading.
@@ -168,7 +168,7 @@ def top_products(spark: SparkSession, vectors: DataFrame, every: int) -> DataFra
     are rows of their own, as queries and as answers.  Returns ``query_id, rank,
     vec_id, score``.
     """
-    ship_package(spark)
+    prepare(spark)
     nodes, width, largest = build_nodes(spark, vectors)
 
     def opened(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:

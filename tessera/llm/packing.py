@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from ..workers import ship_package
+from .session import prepare
 from .vocab import broadcast_file, byte_bpe
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -73,7 +73,7 @@ def pieces(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
     repeated rows do not meet in one group, and a recomputed partition deals
     the same way.
     """
-    ship_package(spark)
+    prepare(spark)
     ranks = broadcast_file(spark, VOCABULARY, vocabulary)
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "pack_group"]
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, pack_group long"

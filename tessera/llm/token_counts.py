@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workers import ship_package
+from .session import prepare
 from .vocab import broadcast_file, byte_bpe
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -105,7 +105,7 @@ def with_trees(spark: SparkSession, docs: DataFrame, vocabulary: str | None = No
 
     A null text becomes an empty one with 0 tokens.
     """
-    ship_package(spark)
+    prepare(spark)
     ranks = broadcast_file(spark, VOCABULARY, vocabulary)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def apply_edits(spark: SparkSession, counted: DataFrame, vocabulary: str | None
     count as position 0 and an empty replacement.  Adds ``tokens_before``,
     ``tokens`` and ``encoded_chars``.
     """
-    ship_package(spark)
+    prepare(spark)
     ranks = broadcast_file(spark, VOCABULARY, vocabulary)
     kept = ["doc_id", "text", "tree_chars", "tree_tokens"]
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from ..workers import ship_package
 from .learning import balanced_sample, held_out
+from .session import prepare
 
 #: Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = {"а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j",
@@ -101,7 +101,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
     of one text do not make its words suspicious.  A pair seen only in clean
     documents becomes an exception phrase of its term.
     """
-    ship_package(spark)
+    prepare(spark)
     marked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = balanced_sample(marked, "toxic", per_label)
@@ -161,7 +161,7 @@ def _threshold(scored: DataFrame) -> float:
 
 def densities(spark: SparkSession, docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with its text replaced by the term ``density``; a null text has density 0."""
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(lexicon)
     rest = [c for c in docs.columns if c not in ("text", "density")]
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest]
