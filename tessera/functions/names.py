@@ -1,10 +1,9 @@
 """Column-name cleaning to snake_case.
 
-The rule, applied in this order: put ``_`` between an ASCII lower-case letter
-and a following ASCII upper-case letter; turn every character other than ASCII
-letters and digits into ``_``; collapse runs of ``_``; trim ``_`` at both ends;
-lower-case.  Acronyms are therefore not split (``CSDuid`` -> ``csduid``) and
-accented letters become separators.  Cleaning is idempotent.
+A word ends where an ASCII upper-case letter follows a lower-case one, and at
+every character other than ASCII letters and digits.  Acronyms are therefore
+not split (``CSDuid`` -> ``csduid``) and accented letters separate words.
+Cleaning is idempotent.
 """
 
 from __future__ import annotations
@@ -13,29 +12,15 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_CASE_BOUNDARY = r"([a-z])([A-Z])"
-_NOT_ALNUM = r"[^A-Za-z0-9]"
+#: Letters and digits up to the next separator or change from lower to upper case.
+_WORD = re.compile(r"(?:[A-Z0-9]|[a-z](?![A-Z]))*[A-Za-z0-9]")
 
 
 def clean_name(name: str) -> str:
-    """Snake_case form of one column name."""
-    s = re.sub(_CASE_BOUNDARY, r"\1_\2", name)
-    s = re.sub(_NOT_ALNUM, "_", s)
-    s = re.sub(r"_+", "_", s)
-    return s.strip("_").lower()
-
-
-def clean_name_expr(col: Column | str) -> Column:
-    """The same rule as a Spark expression, for names held in a column."""
-    c = F.col(col) if isinstance(col, str) else col
-    s = F.regexp_replace(c, _CASE_BOUNDARY, "$1_$2")
-    s = F.regexp_replace(s, _NOT_ALNUM, "_")
-    s = F.regexp_replace(s, "_+", "_")
-    s = F.regexp_replace(s, "^_|_$", "")
-    return F.lower(s)
+    """Snake_case form of one column name: its words, joined."""
+    return "_".join(_WORD.findall(name)).lower()
 
 
 def check_clean_names(columns: Sequence[str]) -> list[str]:

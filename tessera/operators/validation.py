@@ -96,7 +96,7 @@ def stops_checks(stops: DataFrame) -> tuple[DataFrame, DataFrame]:
     parents = (stops.select("feed", F.col("stop_id").alias("parent_station"),
                             F.trim("location_type").alias("_parent_type")).distinct()
                .groupBy("feed", "parent_station")
-               .agg(F.max(F.col("_parent_type") == "1").alias("_parent_is_station")))
+               .agg(F.max(F.coalesce(F.col("_parent_type") == "1", F.lit(False))).alias("_parent_is_station")))
     s = s.join(parents, ["feed", "parent_station"], "left")
     has_parent = F.trim("parent_station") != ""
     checks = [

@@ -1,10 +1,10 @@
-"""Facility CSV files read by Spark's splittable CSV reader.
+"""Facility CSV files read by Spark's CSV reader.
 
 Records are UTF-8 with a header.  Quotes are escaped by doubling them, so the
 reader is told ``escape='"'``; Spark's default backslash escape misreads a
-field that holds doubled quotes next to a comma.  Quoted newlines need
-``multiLine``, which stops Spark from splitting a file across tasks, so it is
-an explicit option rather than the default.
+field that holds doubled quotes next to a comma.  Fields may hold line breaks
+inside quotes, so files are read with ``multiLine``, one task per file.  Pass
+``multiLine="false"`` for a large file known to have none, and Spark splits it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "quote": '"',
+               "multiLine": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
