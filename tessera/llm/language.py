@@ -33,6 +33,8 @@ UNKNOWN = 1e-7
 SMOOTHING = 2000.0
 #: Words whose scores a worker remembers.
 REMEMBERED = 300_000
+#: Words shorter than this are scored together.
+TOGETHER = 32
 
 _LETTER = re.compile(r"[^\W\d_]")
 _WORD_START = "▁"
@@ -60,7 +62,9 @@ class WordScores:
         self.longest = max(map(len, model.pieces), default=1)
         self.width = len(model.languages)
         self.known: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
+        self.scores = np.empty((0, self.width))
+        self.at = {piece: i for i, piece in enumerate(model.pieces)}
+        self.table = np.vstack([model.probability, np.full((1, self.width), UNKNOWN)])
 
     def word(self, text: str) -> np.ndarray:
         text = _WORD_START + text
@@ -86,18 +90,47 @@ class WordScores:
                     reach[j] = step if reach[j] is None else reach[j] + step
         return np.log(np.maximum(reach[n], 1e-300)) + scale
 
-    def text(self, text: str) -> np.ndarray:
+    def words(self, texts: list[str]) -> np.ndarray:
+        """Scores of many words at once: the same sums, taken position by position."""
+        short = [k for k, w in enumerate(texts) if len(w) < TOGETHER]
+        out = np.empty((len(texts), self.width))
+        steps: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
+        find, unknown = self.at.get, len(self.table) - 1
+        for n, k in enumerate(short):
+            w = _WORD_START + texts[k]
+            end = len(w)
+            for i in range(end):
+                if w[i] not in self.at:
+                    rows = steps.setdefault((i, i + 1), ([], []))
+                    rows[0].append(n)
+                    rows[1].append(unknown)
+                for j in range(i + 1, min(end, i + self.longest) + 1):
+                    piece = find(w[i:j])
+                    if piece is not None:
+                        rows = steps.setdefault((i, j), ([], []))
+                        rows[0].append(n)
+                        rows[1].append(piece)
+        reach = np.zeros((TOGETHER + 1, len(short), self.width))
+        reach[0] = 1.0
+        for (i, j), (of, piece) in sorted(steps.items()):
+            reach[j, of] += reach[i, of] * self.table[piece]
+        lengths = np.array([len(texts[k]) + 1 for k in short], int)
+        out[short] = np.log(np.maximum(reach[lengths, np.arange(len(short))], 1e-300))
+        for k, w in enumerate(texts):
+            if len(w) >= TOGETHER:
+                out[k] = self.word(w)
+        return out
+
+    def texts(self, texts: list[str]) -> list[np.ndarray]:
+        """Scores of whole texts."""
         if len(self.known) > REMEMBERED:
-            self.known, self.scores = {}, []
-        at = []
-        for w in text.split():
-            i = self.known.get(w)
-            if i is None:
-                i = self.known[w] = len(self.scores)
-                self.scores.append(self.word(w))
-            at.append(i)
-        seen, times = np.unique(at, return_counts=True)
-        return times @ np.array([self.scores[i] for i in seen])
+            self.known, self.scores = {}, np.empty((0, self.width))
+        split = [t.split() for t in texts]
+        new = list({w: None for t in split for w in t if w not in self.known})
+        if new:
+            self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+            self.scores = np.concatenate([self.scores, self.words(new)])
+        return [self.scores[[self.known[w] for w in t]].sum(axis=0) for t in split]
 
 
 def train(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
@@ -152,16 +185,12 @@ def identify(spark: SparkSession, docs: DataFrame, model: PieceModel) -> DataFra
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, scorer = shared.value.languages, shared.value.forward()
         for b in batches:
-            names, scores = [], []
-            for text in b["text"].to_pylist():
-                if not languages or text is None or not _LETTER.search(text):
-                    names.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                logs = scorer.text(text)
+            texts = b["text"].to_pylist()
+            names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            usable = [i for i, t in enumerate(texts) if languages and t is not None and _LETTER.search(t)]
+            for i, logs in zip(usable, scorer.texts([texts[i] for i in usable])):
                 best = int(np.argmax(logs))
-                names.append(languages[best])
-                scores.append(float(1 / np.exp(logs - logs[best]).sum()))
+                names[i], scores[i] = languages[best], float(1 / np.exp(logs - logs[best]).sum())
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              [*b.schema.names, "lang_pred", "score"])
 
