@@ -35,6 +35,7 @@ SMOOTHING = 2000.0
 REMEMBERED = 300_000
 #: Words shorter than this are scored together.
 TOGETHER = 32
+_SPAN = TOGETHER + 1
 
 _LETTER = re.compile(r"[^\W\d_]")
 _WORD_START = "▁"
@@ -54,6 +55,42 @@ class PieceModel:
         return WordScores(self)
 
 
+class Trie:
+    """Finds the pieces that start at every position of many words at once."""
+
+    def __init__(self, pieces: list[str]) -> None:
+        node = {"": 0}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                node.setdefault(piece[:n], len(node))
+        steps = sorted((node[s[:-1]] << 21 | ord(s[-1]), n) for s, n in node.items() if s)
+        #: Parent node and character of each edge, ascending, and the node it leads to.
+        self.edges, self.nodes = (np.array(x, np.int64) for x in (zip(*steps) if steps else ([-1], [0])))
+        self.piece = np.full(len(node), -1)
+        self.piece[[node[p] for p in pieces]] = np.arange(len(pieces))
+
+    def matches(self, text: str, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Span in its word, position in ``text`` and number of every piece found.
+
+        ``begin`` is each position's place in its word, ``length`` the word's
+        length.  A character that is no piece counts as piece -1.
+        """
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        at, node, found, n = np.arange(len(codes)), np.zeros(len(codes), np.int64), [], 0
+        while len(at) or not n:
+            edge = node << 21 | codes[at + n]
+            place = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+            known = self.edges[place] == edge
+            node = self.nodes[place]
+            piece = np.where(known, self.piece[node], -1)
+            n += 1
+            hit = slice(None) if n == 1 else piece >= 0
+            found.append((begin[at][hit] * _SPAN + begin[at][hit] + n, at[hit], piece[hit]))
+            on = known & (begin[at] + n < length[at])
+            at, node = at[on], node[on]
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+
 class WordScores:
     """Log-probabilities of words per language, summed over all segmentations."""
 
@@ -63,7 +100,7 @@ class WordScores:
         self.width = len(model.languages)
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, self.width))
-        self.at = {piece: i for i, piece in enumerate(model.pieces)}
+        self.trie = Trie(model.pieces)
         self.table = np.vstack([model.probability, np.full((1, self.width), UNKNOWN)])
 
     def word(self, text: str) -> np.ndarray:
@@ -94,27 +131,17 @@ class WordScores:
         """Scores of many words at once: the same sums, taken position by position."""
         short = [k for k, w in enumerate(texts) if len(w) < TOGETHER]
         out = np.empty((len(texts), self.width))
-        steps: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
-        find, unknown = self.at.get, len(self.table) - 1
-        for n, k in enumerate(short):
-            w = _WORD_START + texts[k]
-            end = len(w)
-            for i in range(end):
-                if w[i] not in self.at:
-                    rows = steps.setdefault((i, i + 1), ([], []))
-                    rows[0].append(n)
-                    rows[1].append(unknown)
-                for j in range(i + 1, min(end, i + self.longest) + 1):
-                    piece = find(w[i:j])
-                    if piece is not None:
-                        rows = steps.setdefault((i, j), ([], []))
-                        rows[0].append(n)
-                        rows[1].append(piece)
+        lengths = np.array([len(texts[k]) + 1 for k in short], int)
+        word = np.repeat(np.arange(len(short)), lengths)
+        begin = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         reach = np.zeros((TOGETHER + 1, len(short), self.width))
         reach[0] = 1.0
-        for (i, j), (of, piece) in sorted(steps.items()):
-            reach[j, of] += reach[i, of] * self.table[piece]
-        lengths = np.array([len(texts[k]) + 1 for k in short], int)
+        spans, owners, pieces = self.trie.matches(_WORD_START.join(["", *[texts[k] for k in short]]), begin, lengths[word])
+        order = np.argsort(spans, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(spans[order])) + 1) if len(order) else []:
+            i, j = divmod(int(spans[own[0]]), _SPAN)
+            of = word[owners[own]]
+            reach[j, of] += reach[i, of] * self.table[pieces[own]]
         out[short] = np.log(np.maximum(reach[lengths, np.arange(len(short))], 1e-300))
         for k, w in enumerate(texts):
             if len(w) >= TOGETHER:
