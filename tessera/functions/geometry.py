@@ -82,7 +82,9 @@ def supported_crs(srid: int | None) -> bool:
     return srid in (None, 0) or srid in LAMBERT or srid in GEOGRAPHIC or srid in WEB_MERCATOR
 
 
-def _lambert_inverse(p: LambertConic, x: Column, y: Column) -> tuple[Column, Column]:
+def _lambert_inverse(p: LambertConic, v: Column) -> Column:
+    """The vertex ``v`` in degrees."""
+    x, y = v["x"], v["y"]
     n, a_f, rho0 = p.constants
     e2 = 1 - (1 - 1 / p.inv_f) ** 2
     e4, e6, e8 = e2 ** 2, e2 ** 3, e2 ** 4
@@ -92,27 +94,43 @@ def _lambert_inverse(p: LambertConic, x: Column, y: Column) -> tuple[Column, Col
     rho = F.lit(sign) * F.sqrt(dx * dx + dy * dy)
     t = F.pow(rho / F.lit(a_f), F.lit(1 / n))
     chi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
-    phi = (chi
-           + F.lit(e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(F.lit(2.0) * chi)
-           + F.lit(7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(F.lit(4.0) * chi)
-           + F.lit(7 * e6 / 120 + 81 * e8 / 1120) * F.sin(F.lit(6.0) * chi)
-           + F.lit(4279 * e8 / 161280) * F.sin(F.lit(8.0) * chi))
+    series = (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360,
+              7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520,
+              7 * e6 / 120 + 81 * e8 / 1120,
+              4279 * e8 / 161280)
     theta = F.atan2(F.lit(sign) * dx, F.lit(sign) * dy)
     lam = F.lit(math.radians(p.lon0)) + theta / F.lit(n)
-    return F.degrees(lam), F.degrees(phi)
 
+    def latitude(c: Column) -> Column:
+        phi = c
+        for k, factor in enumerate(series, 1):
+            phi = phi + F.lit(factor) * F.sin(F.lit(2.0 * k) * c)
+        return F.degrees(phi)
 
-def _mercator_inverse(x: Column, y: Column) -> tuple[Column, Column]:
-    lon = F.degrees(x / F.lit(WEB_MERCATOR_R))
-    lat = F.degrees(F.lit(math.pi / 2) - F.lit(2.0) * F.atan(F.exp(-y / F.lit(WEB_MERCATOR_R))))
-    return lon, lat
+    return _let(chi, lambda c: F.struct(F.degrees(lam).alias("x"), latitude(c).alias("y"), v["z"].alias("z")))
 
 
-def map_vertices(geom: Column, fn) -> Column:
-    """Apply ``fn(vertex) -> vertex`` to every vertex, keeping the structure."""
-    return F.when(geom.isNotNull(), geom.withField("parts", F.transform(
-        geom["parts"], lambda p: p.withField("rings", F.transform(
-            p["rings"], lambda r: F.transform(r, fn))))))
+def _mercator_inverse(v: Column) -> Column:
+    """The vertex ``v`` in degrees."""
+    lon = F.degrees(v["x"] / F.lit(WEB_MERCATOR_R))
+    lat = F.degrees(F.lit(math.pi / 2) - F.lit(2.0) * F.atan(F.exp(-v["y"] / F.lit(WEB_MERCATOR_R))))
+    return F.struct(lon.alias("x"), lat.alias("y"), v["z"].alias("z"))
+
+
+def map_vertices(geom: Column, fn, srid: int) -> Column:
+    """Apply ``fn(vertex) -> vertex`` to every vertex, now in CRS ``srid``.
+
+    Structs are built field by field: ``withField`` would copy the whole
+    conversion into the plan once per field.
+    """
+    from ..sources.gpkg import GEOMETRY_TYPE, PART
+
+    def rebuilt(value: Column, fields: list[str], **new: Column) -> Column:
+        return F.struct(*[new.get(name, value[name]).alias(name) for name in fields])
+
+    parts = F.transform(geom["parts"], lambda p: rebuilt(
+        p, PART.names, rings=F.transform(p["rings"], lambda r: F.transform(r, fn))))
+    return F.when(geom.isNotNull(), rebuilt(geom, GEOMETRY_TYPE.names, parts=parts, srid=F.lit(srid)))
 
 
 def to_wgs84(geom: Column, srid: int | None) -> Column:
@@ -124,18 +142,10 @@ def to_wgs84(geom: Column, srid: int | None) -> Column:
     if srid in (None, 0) or srid in GEOGRAPHIC:
         return geom
     if srid in LAMBERT:
-        proj = LAMBERT[srid]
-
-        def fn(v):
-            lon, lat = _lambert_inverse(proj, v["x"], v["y"])
-            return F.struct(lon.alias("x"), lat.alias("y"), v["z"].alias("z"))
-    elif srid in WEB_MERCATOR:
-        def fn(v):
-            lon, lat = _mercator_inverse(v["x"], v["y"])
-            return F.struct(lon.alias("x"), lat.alias("y"), v["z"].alias("z"))
-    else:
-        return F.lit(None).cast(geom_type_ddl())
-    return map_vertices(geom, fn).withField("srid", F.lit(4326))
+        return map_vertices(geom, lambda v: _lambert_inverse(LAMBERT[srid], v), 4326)
+    if srid in WEB_MERCATOR:
+        return map_vertices(geom, _mercator_inverse, 4326)
+    return F.lit(None).cast(geom_type_ddl())
 
 
 def geom_type_ddl() -> str:

@@ -20,7 +20,9 @@ QUEBEC_CODES = ("QC", "Qc", "qc", "Quebec", "Québec", "quebec", "québec", "24"
 
 def region_match(col: Column | str, codes: Sequence[str] = QUEBEC_CODES,
                  dtype: T.DataType | None = None) -> Column:
-    """True where ``col`` holds one of ``codes``; NULL input gives false.
+    """True where ``col`` holds one of ``codes``; NULL input gives NULL, which no filter keeps.
+
+    The predicate is a plain IN list, so the Parquet scan can apply it.
 
     A string column is compared as is.  A numeric column is compared with the
     numeric codes only, so an integer column holding 24 matches ``"24"`` and a
@@ -37,8 +39,8 @@ def region_match(col: Column | str, codes: Sequence[str] = QUEBEC_CODES,
                 pass
         if not nums:
             return F.lit(False)
-        return F.coalesce(c.cast("double").isin(nums), F.lit(False))
-    return F.coalesce(c.cast("string").isin(list(codes)), F.lit(False))
+        return c.cast("double").isin(nums)
+    return c.cast("string").isin(list(codes))
 
 
 def find_region_column(columns: Sequence[str], hint: str | None = None) -> str | None:

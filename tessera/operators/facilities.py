@@ -113,7 +113,7 @@ def region_value_profile(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy(F.col("Prov_Terr").alias("value")).agg(F.count(F.lit(1)).alias("rows")))
     ship_package(spark)
     fold = F.pandas_udf(_fold, "string")
-    accepted = region_match("value")
+    accepted = F.coalesce(region_match("value"), F.lit(False))
     folded_targets = sorted({_fold(pd.Series([c]))[0] for c in QUEBEC_CODES})
     near = ~accepted & F.coalesce(fold(F.col("value")).isin(folded_targets), F.lit(False))
     return vals.select("value", "rows", accepted.alias("accepted"), near.alias("near_miss"))

@@ -44,7 +44,7 @@ def trips_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, distinct trips and boardings at each (feed, stop_id)."""
-    st = read_distinct(spark, folder, "gtfs_stop_times")
+    st = read_distinct(spark, folder, "gtfs_stop_times", *TRIP, "stop_sequence", "stop_id", "pickup_type")
     return st.groupBy("feed", "stop_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.countDistinct("trip_id").alias("trips"),
@@ -53,7 +53,7 @@ def stop_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_stops(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most visited stops of each feed, ties broken by stop_id."""
-    visits = (read_distinct(spark, folder, "gtfs_stop_times")
+    visits = (read_distinct(spark, folder, "gtfs_stop_times", *TRIP, "stop_sequence", "stop_id")
               .groupBy("feed", "stop_id").agg(F.count(F.lit(1)).alias("visits")))
     w = Window.partitionBy("feed").orderBy(F.desc("visits"), F.asc("stop_id"))
     return (visits.withColumn("rank", F.row_number().over(w))
@@ -196,7 +196,7 @@ def stop_accessibility_share(spark: SparkSession, folder: str) -> DataFrame:
 def stops_without_service(spark: SparkSession, folder: str) -> DataFrame:
     """Stops that no stop time of their feed names."""
     stops = read_distinct(spark, folder, "gtfs_stops").dropDuplicates(["feed", "stop_id"])
-    used = read_distinct(spark, folder, "gtfs_stop_times").select("feed", "stop_id").distinct()
+    used = read_distinct(spark, folder, "gtfs_stop_times", "feed", "stop_id")
     return stops.join(used, ["feed", "stop_id"], "left_anti").select(
         "feed", "stop_id", "stop_name", "location_type")
 

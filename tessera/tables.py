@@ -17,16 +17,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """Read a raw table with exact repeated rows collapsed to one.
 
+    ``columns``, when given, are the only ones read and compared.  They must
+    include the table's key wherever rows are counted.
+
     Feeds and files are delivered with verbatim duplicate lines; every count in
     the transit and facility jobs treats such a copy as one row.  ``distinct``
     is a hash aggregate with a map-side partial step, so copies are dropped
     before the shuffle on each partition and a hot key never lands whole in one
     task before it is reduced.
     """
-    return read_table(spark, folder, name).distinct()
+    table = read_table(spark, folder, name)
+    return (table.select(*columns) if columns else table).distinct()
 
 
 def read_distinct_by(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
@@ -92,35 +96,23 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{loc}")
 
 
-def schema_location(spark: SparkSession, schema: str) -> str:
-    """Storage folder of a schema, as the catalog records it."""
-    rows = spark.sql(f"DESCRIBE SCHEMA EXTENDED `{schema}`").collect()
-    for r in rows:
-        if r[0].strip().lower() == "location":
-            return r[1].rstrip("/")
-    raise ValueError(f"schema {schema!r} has no location")
-
-
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
                     fmt: str = "parquet") -> None:
     """Replace the rows and the columns of table ``schema.table`` with ``df``.
 
     Delta overwrites atomically by itself.  For plain file formats the rows go
-    to a new folder first and the catalog entry is switched to it only once
-    every task has committed, so a run stopped at any point leaves either the
-    old table or the new one, never a half-written table; a rerun simply
-    writes another version.  Superseded version folders stay on storage for
-    the owner to reclaim.
+    to a managed staging table first, which takes the name once every task has
+    committed.  The old files go with the old table.  A run stopped before the
+    rename may leave its staging table behind; a rerun writes the table again.
     """
     if fmt == "delta":
         (df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
          .saveAsTable(name))
         return
-    schema, table = name.split(".", 1)
-    path = f"{schema_location(spark, schema)}/{table}-v{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(path)
+    staging = f"{name}_staging_{uuid.uuid4().hex}"
+    df.write.format(fmt).saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 
 
 def row_count(spark: SparkSession, name: str) -> int:

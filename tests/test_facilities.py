@@ -4,6 +4,7 @@ import pytest
 
 from conftest import ODD, SMALL, MEDIUM, assert_same_rows
 from tessera.functions.region import QUEBEC_CODES, region_match
+from tessera.tables import read_distinct
 from tessera.operators import facilities
 
 CASES = [
@@ -49,3 +50,11 @@ def test_value_profile_counts_every_row(spark, folder):
             assert near is False
         elif v.strip().lower() in ("qc", "quebec", "québec", "24") and not acc:
             assert near
+
+
+def test_region_filter_and_columns_reach_the_scan(spark, tmp_path):
+    spark.createDataFrame([("QC", 1, "x"), (None, 2, "y")], "Prov_Terr string, a int, b string").write.parquet(str(tmp_path / "t.parquet"))
+    rows = read_distinct(spark, str(tmp_path), "t", "Prov_Terr", "a").where(region_match("Prov_Terr"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(Prov_Terr" in plan and "b:string" not in plan
+    assert [tuple(r) for r in rows.collect()] == [("QC", 1)]

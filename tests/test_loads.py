@@ -138,6 +138,7 @@ def test_overwrite_replaces_rows_and_columns(spark):
     schema = fresh_schema(spark, "t_over")
     overwrite_table(spark, spark.range(5).withColumn("a", F.lit("x")), f"{schema}.t")
     overwrite_table(spark, spark.range(2).select(F.col("id").alias("b")), f"{schema}.t")
+    assert [(t.name, t.tableType) for t in spark.catalog.listTables(schema)] == [("t", "MANAGED")]
     t = spark.table(f"{schema}.t")
     assert t.columns == ["b"] and t.count() == 2
 
