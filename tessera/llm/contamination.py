@@ -92,7 +92,7 @@ class Benchmark:
         for (row, item), begins in near.items():
             words = self.items[item]
             slack, best = len(words) // 2 + 2, (0.0, 0)
-            covered = -1
+            covered = -np.inf
             for begin in sorted(begins):
                 if begin <= covered:
                     continue

@@ -105,6 +105,14 @@ def test_leaks_of_exact_edited_and_short_items(spark):
     assert contamination.find_leaks(spark, docs.limit(0), benchmark).count() == 0
 
 
+def test_leak_without_first_word_opens_the_table(spark):
+    words = [f"word{i}" for i in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(words[1:]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(100, " ".join(words))], "item_id long, text string")
+    assert [tuple(r) for r in contamination.find_leaks(spark, docs, benchmark).collect()] == [(1, 100, 19, 0.95)]
+    assert contamination.without_leaks(spark, docs, benchmark).isEmpty()
+
+
 def test_alignment_matches_the_recurrence():
     rng = np.random.default_rng(3)
     for _ in range(50):
