@@ -113,6 +113,39 @@ def test_leak_without_first_word_opens_the_table(spark):
     assert contamination.without_leaks(spark, docs, benchmark).isEmpty()
 
 
+@pytest.mark.parametrize("size", [8, 16, 20, 37])
+def test_leaks_of_densely_edited_items(size):
+    words = [f"word{i}" for i in range(size)]
+    copies = [["new" if i % 4 == 3 else w for i, w in enumerate(words)], [w for i, w in enumerate(words) if i % 4 != 3],
+              [x for i, w in enumerate(words) for x in (["new", w] if i % 4 == 3 else [w])],
+              [x for w in words for x in ("new", w)][1:]]
+    around = [f"other{i}" for i in range(50)]
+    found = contamination.Benchmark([(100, " ".join(words))]).leaks([" ".join(around + c + around) for c in copies])
+    assert sorted(row for row, *_ in found) == [0, 1, 2, 3]
+
+
+def test_leaks_match_aligning_everything():
+    rng = random.Random(5)
+    items = [[f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randrange(1, 30))] for _ in range(40)]
+    texts = []
+    for k in range(300):  # copies with up to every second word edited, between words that items use too
+        copy = []
+        for w in items[k % 40]:
+            copy += rng.choice([[w]] * 6 + [[], ["x"], ["x", w], ["x", "y", w]][:k % 5])
+        around = [f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randrange(40))]
+        texts.append(around[::2] + copy + around[1::2])
+    code = {w: i for i, w in enumerate(sorted({w for t in items + texts for w in t}))}
+    expected = {}
+    for i, item in enumerate(items):
+        for k, text in enumerate(texts):
+            score = int(contamination.align(np.array([code[w] for w in item]), np.array([code[w] for w in text], int))[0])
+            if score >= contamination.least_score(len(item)):
+                expected[k, i] = score / (contamination.MATCH * len(item))
+    benchmark = contamination.Benchmark([(i, " ".join(t)) for i, t in enumerate(items)])
+    got = {(row, item): score for row, item, _, score in benchmark.leaks([" ".join(t) for t in texts])}
+    assert got == expected and len(got) > 200
+
+
 def test_alignment_matches_the_recurrence():
     rng = np.random.default_rng(3)
     for _ in range(50):
