@@ -14,11 +14,13 @@ def held_out() -> Column:
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``doc_id``.
 
-    Labels with fewer rows keep them all.  The number of labels must be small.
+    Labels with fewer rows keep them all.  The column ``stands_for`` says how
+    many rows of its label a chosen row represents.  The number of labels must
+    be small.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     million = 1_000_000
     share = F.lit(0)
     for value, n in counts.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(million * per_label // n)).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < share)
+        share = F.when(F.col(label) == F.lit(value), F.lit(min(million * per_label // n, million))).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < share).withColumn("stands_for", million / share)

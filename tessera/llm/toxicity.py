@@ -105,7 +105,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
     marked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = balanced_sample(marked, "toxic", per_label)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")  # bounded by per_label
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "stands_for")  # bounded by per_label
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -119,7 +119,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
             yield pa.record_batch([pa.array(before, pa.string()), pa.array(words, pa.string()), pa.array(toxic, pa.int32())],
                                   ["before", "word", "toxic"])
 
-    pairs = (sample.mapInArrow(contexts, "before string, word string, toxic int")
+    pairs = (sample.select("text", "toxic").mapInArrow(contexts, "before string, word string, toxic int")
              .groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.min("toxic").alias("worst")))
     clean = F.col("worst") == 0
     words = pairs.groupBy("word").agg(
@@ -144,9 +144,13 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
 
 
 def _threshold(scored: DataFrame) -> float:
-    """The density that splits the labels best, from counts per rounded density."""
-    rows = sorted((r["d"], r["toxic"], r["count"]) for r in
-                  scored.groupBy(F.round("density", 2).alias("d"), "toxic").count().collect())
+    """The density that splits the labels best, from counts per rounded density.
+
+    Each row counts as many times as it stands for, so errors have the shares
+    of the whole table, whatever the shares in the sample.
+    """
+    rows = sorted((r["d"], r["toxic"], r["count"] * r["stands_for"]) for r in
+                  scored.groupBy(F.round("density", 2).alias("d"), "toxic", "stands_for").count().collect())
     best, errors = 1.0, sum(n for _, toxic, n in rows if toxic)
     missed = 0
     wrong = sum(n for _, toxic, n in rows if not toxic)
