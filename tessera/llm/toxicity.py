@@ -124,8 +124,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
     clean = F.col("worst") == 0
     words = pairs.groupBy("word").agg(
         F.sum("bad").alias("bad"), F.sum(clean.cast("int")).alias("good"),
-        F.slice(F.array_sort(F.collect_set(F.when((F.col("bad") == 0) & (F.col("before") != ""), F.col("before")))), 1, 50)
-        .alias("harmless"))
+        F.array_sort(F.collect_set(F.when((F.col("bad") == 0) & (F.col("before") != ""), F.col("before")))).alias("harmless"))
     totals = words.agg(F.sum("bad"), F.sum("good")).first()
     if not totals[0] or not totals[1]:
         return Lexicon({})
