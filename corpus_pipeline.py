@@ -26,13 +26,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
-    A row without ``doc_id`` has no group and stays.  Repeated ids leave one row.
+    A row without ``doc_id`` has no group and stays.  Unrelated texts under one
+    id are in different groups, so each of them stays too.
     """
-    groups = jaccard.similar_documents(spark, docs)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull())
-    return named.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.where(F.col("doc_id").isNull()))
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn("text_key", F.xxhash64("text"))
+    return (named.join(jaccard.first_documents(spark, docs), ["doc_id", "text_key"], "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+            .unionByName(docs.where(F.col("doc_id").isNull())))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

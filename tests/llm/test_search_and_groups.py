@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 import numpy as np
 import pytest
 
@@ -86,6 +87,16 @@ def test_groups_match_brute_force(spark, monkeypatch, frequent):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_one_of_each_group_keeps_unrelated_texts_of_one_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, three), (4, three), (5, None), (5, None), (5, ""), (None, one), (None, one)]
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in rows], "doc_id int, text string, score double")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, one), (1, two), (3, three), (5, None), (5, ""), (None, one), (None, one)], key=str)
+
+
 def test_groups_of_no_documents(spark):
     assert jaccard.similar_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
