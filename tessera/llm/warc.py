@@ -82,7 +82,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page, read the archive back and describe its records."""
+    """Archive every page, read the archive back and describe its records.
+
+    ``record_bytes`` and ``record_digest`` are of the whole rebuilt record.
+    """
     path = scratch_path(spark, "warc")
     write_archive(read_table(spark, folder, "pages"), path)
-    return read_archive(spark, path).drop("record", "payload")
+    return (read_archive(spark, path)
+            .withColumns({"record_bytes": F.length("record").cast("long"), "record_digest": F.sha1("record")})
+            .drop("record", "payload"))

@@ -75,6 +75,15 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 4
 
 
+def test_pages_are_described_by_whole_records(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "é" * 600), (2, "http://b/", "é" * 600), (3, None, None)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    warc.write_archive(pages, f"{tmp_path}/archive")
+    records = {r.page_id: bytes(r.record) for r in warc.read_archive(spark, f"{tmp_path}/archive").collect()}
+    got = {r.page_id: (r.record_bytes, r.record_digest) for r in warc.page_archive(spark, str(tmp_path)).collect()}
+    assert got == {i: (len(r), hashlib.sha1(r).hexdigest()) for i, r in records.items()} and len(got) == 3
+
+
 def test_damaged_payload_stops_the_read(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")
     warc.write_archive(pages, f"{tmp_path}/a")
