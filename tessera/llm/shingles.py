@@ -39,18 +39,23 @@ def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Distinct shingle hashes of each text, ascending.
+def set_id(shingles: np.ndarray) -> int | None:
+    """Key of a set: equal sets have equal keys, and an empty one has none."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
-    A text of fewer than ``WIDTH`` words has one shingle, the whole sequence.
-    A null text and one without words have none.
+
+def shingle_sets(texts: list[str | None], width: int = WIDTH) -> list[np.ndarray]:
+    """Distinct hashes of ``width`` words in each text, ascending.
+
+    A text of fewer words has one shingle, the whole sequence.  A null text and
+    one without words have none.
     """
     split = [words(t) for t in texts]
     hashes, starts = word_hashes(split)
-    grams, sets = rolled(hashes, WIDTH), []
+    grams, sets = rolled(hashes, width), []
     for text, a, b in zip(split, starts[:-1], starts[1:]):
-        if b - a >= WIDTH:
-            own = np.sort(grams[a:b - WIDTH + 1])
+        if b - a >= width:
+            own = np.sort(grams[a:b - width + 1])
             sets.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
         else:
             sets.append(np.array([_hash(b" ".join(text))] if text else [], np.uint64))
