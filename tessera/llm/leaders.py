@@ -36,19 +36,34 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def in_shared_lists(entries: DataFrame) -> DataFrame:
-    """Entries whose key belongs to different sets, each once, with the number of ``members``."""
+    """Entries whose key belongs to different sets, each once, with the number of ``members``.
+
+    A key may belong to a large part of all sets.
+    """
     several = (entries.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("members"))
                .where("a != b").select("key", "members"))
     return entries.join(several, "key").distinct()
 
 
-def _compared_sets(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """``set_id, shingles`` of the sets in ``pairs``; no other text is split again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = saved(spark, rows.join(ids, "set_id", "left_semi").groupBy("set_id")
+def bounded(df: DataFrame) -> DataFrame:
+    """A saved table of two or three numbers a row, marked for broadcast if it is small."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def documents_of(spark: SparkSession, ids: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One document, with its ``doc_id, text_key, text``, for each ``set_id`` in ``ids``."""
+    wanted = saved(spark, rows.join(ids.distinct(), "set_id", "left_semi").groupBy("set_id")
                    .agg(F.min(F.struct("doc_id", "text_key")).alias("d")).select("d.*"), "compared-rows")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    return keyed(docs).join(bounded(wanted), ["doc_id", "text_key"])
+
+
+def similarities(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """``a, b, na, nb, shared``: sizes and exact intersection of each pair of sets.
+
+    Only texts of sets in ``pairs`` are split again.  A repeated row may leave a
+    pair more than once; pairs are used as a set of links.
+    """
+    pairs = saved(spark, pairs, "pairs")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -56,18 +71,11 @@ def _compared_sets(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rows:
             yield pa.record_batch([pa.array([set_id(s) for s in sets], pa.int64()),
                                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    # A repeated row leaves its set more than once; pairs are used as a set of links.
-    return saved(spark, keyed(docs).join(wanted, ["doc_id", "text_key"]).select("text")
-                 .mapInArrow(split, "set_id long, shingles array<long>"), "compared-sets")
+    def sets(side: str, shingles: str) -> DataFrame:
+        texts = documents_of(spark, pairs.select(F.col(side).alias("set_id")), docs, rows).select("text")
+        return texts.mapInArrow(split, "set_id long, shingles array<long>").toDF(side, shingles)
 
-
-def similarities(spark: SparkSession, pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """``a, b, na, nb, shared``: sizes and exact intersection of each pair of sets."""
-    pairs = saved(spark, pairs, "pairs")
-    sets = _compared_sets(spark, pairs, docs, rows, width)
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select(
+    return sets("a", "left").join(bounded(pairs), "a").join(sets("b", "right"), "b").select(
         "a", "b", F.size("left").alias("na"), F.size("right").alias("nb"), F.size(F.array_intersect("left", "right")).alias("shared"))
 
 
@@ -76,37 +84,58 @@ def _may_link(x: str, y: str, similarity: int) -> Column:
     return F.least(f"{x}.left", f"{y}.left") >= least
 
 
-def linked_sets(spark: SparkSession, lists: DataFrame, docs: DataFrame, rows: DataFrame, similarity: int, width: int) -> DataFrame:
-    """``set_id, component`` of the sets with ``100 * intersection >= similarity * union`` with another.
+def _block(size: Column, similarity: int) -> Column:
+    """Number of the block for sets of this size; linked sets are in one block or in neighbours."""
+    return F.floor(F.log(size) / -math.log(similarity / 100)).cast("int")
 
-    ``lists`` holds the candidates, ``rows`` the ``doc_id, text_key, set_id`` of
-    the documents ``docs``, whose shingles of ``width`` words are the sets.
-    """
-    def block(size: Column) -> Column:
-        """Number of the block for sets of this size; linked sets are in one block or in neighbours."""
-        return F.floor(F.log(size) / -math.log(similarity / 100)).cast("int")
 
-    lists = saved(spark, lists.withColumn("block", block(F.col("n"))), "lists")
+def _linked(similarity: int) -> Column:
+    return 100 * F.col("shared") >= similarity * (F.col("na") + F.col("nb") - F.col("shared"))
+
+
+def leader_answers(spark: SparkSession, lists: DataFrame, docs: DataFrame, rows: DataFrame, similarity: int,
+                   width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a comparison of every set with the leaders of its lists tells.
+
+    Returns the ``key, block, leader`` of every block, the ``similarities`` of
+    the sets ``a`` and their leaders ``b``, and the entries of ``lists`` that hold
+    sets of several components, with their ``group`` and the list's ``main`` one.
+    """
     entry = F.struct("set_id", "n", "left")
     leaders = lists.groupBy("key", "block").agg(F.min_by(entry, F.struct("rank", "set_id")).alias("l"))
     to_leader = (lists.select("key", "block", entry.alias("x")).join(leaders, ["key", "block"])
                  .where((F.col("x.set_id") != F.col("l.set_id")) & _may_link("x", "l", similarity))
                  .select(F.col("x.set_id").alias("a"), F.col("l.set_id").alias("b")).distinct())
-    link = 100 * F.col("shared") >= similarity * (F.col("na") + F.col("nb") - F.col("shared"))
     known = saved(spark, similarities(spark, to_leader, docs, rows, width), "leader-answers")
-    links = known.where(link).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = component_labels(spark, links)
-
-    # What the leaders leave open: lists that still hold sets of different components.
+    groups = component_labels(spark, links(known, similarity))
     grouped = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("group", F.coalesce("component", "set_id")).drop("component"))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b"),
                                         F.min_by("group", F.struct("rank", "set_id")).alias("main"))
              .where("a != b").select("key", "main"))
+    return leaders.select("key", "block", F.col("l.set_id").alias("leader")), known, grouped.join(mixed, "key")
+
+
+def links(known: DataFrame, similarity: int) -> DataFrame:
+    """``src, dst`` of the compared sets that are similar enough."""
+    return known.where(_linked(similarity)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def blocked(spark: SparkSession, entries: DataFrame, similarity: int) -> DataFrame:
+    """Entries saved with the number of their block."""
+    return saved(spark, entries.withColumn("block", _block(F.col("n"), similarity)), "lists")
+
+
+def linked_sets(spark: SparkSession, entries: DataFrame, docs: DataFrame, rows: DataFrame, similarity: int, width: int) -> DataFrame:
+    """``set_id, component`` of the sets with ``100 * intersection >= similarity * union`` with another.
+
+    ``entries`` holds the candidates, ``rows`` the ``doc_id, text_key, set_id`` of
+    the documents ``docs``, whose shingles of ``width`` words are the sets.
+    """
+    leaders, known, open_lists = leader_answers(spark, blocked(spark, entries, similarity), docs, rows, similarity, width)
     distance = 1 - F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))
     answers = known.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), distance.alias("away")).distinct()
-    leader = leaders.select("key", "block", F.col("l.set_id").alias("leader"))
-    placed = saved(spark, grouped.join(mixed, "key").join(leader, ["key", "block"]).join(answers, ["set_id", "leader"], "left").select(
+    placed = saved(spark, open_lists.join(leaders, ["key", "block"]).join(answers, ["set_id", "leader"], "left").select(
         "key", "block", (F.col("group") != F.col("main")).alias("apart"),
         F.struct("set_id", "n", "left", "group", "leader",
                  F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(F.col("away")).alias("away")).alias("s")), "open-lists")
@@ -115,14 +144,14 @@ def linked_sets(spark: SparkSession, lists: DataFrame, docs: DataFrame, rows: Da
     largest = F.floor((1 + 1 / share) * F.col("s.left") + 1e-9) - F.col("s.n")
     smallest = F.greatest(F.ceil(share * F.col("s.n") - 1e-9), F.lit(1))
     visits = placed.where(F.col("apart") & (largest >= smallest)).select(
-        "key", F.explode(F.sequence(block(smallest), block(largest))).alias("block"), F.col("s").alias("x"))
+        "key", F.explode(F.sequence(_block(smallest, similarity), _block(largest, similarity))).alias("block"), F.col("s").alias("x"))
     near = (F.col("x.leader") != F.col("y.leader")) | F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - share + 1e-9, F.lit(True))
     still_open = (visits.join(placed.select("key", "block", F.col("s").alias("y")), ["key", "block"])
                   .where((F.col("x.group") != F.col("y.group")) & _may_link("x", "y", similarity) & near)
                   .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
                   .join(known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    late = saved(spark, similarities(spark, still_open, docs, rows, width).where(link), "late-links")
-    joined = component_labels(spark, links.unionByName(late.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    late = saved(spark, links(similarities(spark, still_open, docs, rows, width), similarity), "late-links")
+    joined = component_labels(spark, links(known, similarity).unionByName(late))
     return joined.select(F.col("node").alias("set_id"), "component")
 
 

@@ -8,7 +8,10 @@ better estimate than independent hashes.  Once every slot is reached, later rank
 cannot change the signature, so large sets need only a few steps.
 
 Documents that agree in all slots of a band are candidates.  Their whole sets
-are compared, and linked ones are joined to groups.
+are compared, and linked ones are joined to groups.  The candidates of a band are
+first compared with the most typical of them.  Where that leaves several groups
+in a band, the sets are checked by their rarest shingles, so that even a large
+family of loosely related texts needs few comparisons.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.graph import component_labels
 from ..tables import read_table, saved
-from .leaders import in_shared_lists, keyed, linked_sets, with_components
+from .jaccard import joined_sets
+from .leaders import blocked, documents_of, in_shared_lists, keyed, leader_answers, links, with_components
 from .session import prepare
 from .shingles import set_id, shingle_sets
 
@@ -100,10 +105,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = signed_documents(spark, docs)
     named = rows.where(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
     entries = named.select(F.explode("bands").alias("key"), "set_id", "n", F.col("n").alias("left"))
-    lists = saved(spark, in_shared_lists(entries), "shared-bands")
+    shared = saved(spark, in_shared_lists(entries), "shared-bands")
     # The texts most like the others agree with many of them in many bands.
-    typical = lists.groupBy("set_id").agg((-F.sum("members")).alias("rank"))
-    linked = linked_sets(spark, lists.join(typical, "set_id").drop("members"), docs, named, SIMILARITY, WIDTH)
+    typical = shared.groupBy("set_id").agg((-F.sum("members")).alias("rank"))
+    lists = blocked(spark, shared.join(typical, "set_id").drop("members"), SIMILARITY)
+    _, known, still_open = leader_answers(spark, lists, docs, named, SIMILARITY, WIDTH)
+    rest = saved(spark, documents_of(spark, still_open.select("set_id"), docs, named), "open-documents")
+    _, late = joined_sets(spark, rest, SIMILARITY, WIDTH)
+    linked = component_labels(spark, links(known, SIMILARITY).unionByName(late.toDF("src", "dst"))).toDF("set_id", "component")
     return with_components(rows, linked).select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id",
         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
