@@ -28,7 +28,7 @@ from ..tables import read_table, saved
 from .jaccard import joined_sets
 from .leaders import blocked, documents_of, in_shared_lists, keyed, leader_answers, links, with_components
 from .session import prepare
-from .shingles import set_id, shingle_sets
+from .shingles import mixed, set_id, shingle_sets
 
 #: Words in a shingle.
 WIDTH = 4
@@ -40,14 +40,7 @@ BANDS, BAND = 30, 5
 SLOTS = 151
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Well-mixed hashes of hashes."""
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(32))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -55,13 +48,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     slots = np.full(len(sets) * SLOTS, _EMPTY)
     hashes = np.concatenate(sets) if sets else np.empty(0, np.uint64)
     begin = np.repeat(np.arange(len(sets)) * SLOTS, [len(s) for s in sets])
-    walk = _mixed(hashes)
+    walk = mixed(hashes)
     at = (walk % np.uint64(SLOTS)).astype(np.int64)
     stride = ((walk >> np.uint64(32)) % np.uint64(SLOTS - 1)).astype(np.int64) + 1
     for shift in _STEP * np.arange(1, SLOTS + 1, dtype=np.uint64):
         place = begin + at
         free = slots[place] == _EMPTY
-        np.minimum.at(slots, place[free], _mixed(hashes[free] + shift))
+        np.minimum.at(slots, place[free], mixed(hashes[free] + shift))
         unfinished = (slots.reshape(-1, SLOTS) == _EMPTY).any(axis=1)[begin // SLOTS]
         hashes, begin, at, stride = (x[unfinished] for x in (hashes, begin, at, stride))
         if not len(hashes):
@@ -75,7 +68,7 @@ def bands(signature: np.ndarray) -> np.ndarray:
     parts = signature[:, :BANDS * BAND].reshape(-1, BANDS, BAND)
     key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP, parts.shape[:2]).copy()
     for i in range(BAND):
-        key = _mixed(key + parts[:, :, i])
+        key = mixed(key + parts[:, :, i])
     return key.view(np.int64)
 
 

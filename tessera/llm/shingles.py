@@ -10,6 +10,7 @@ import xxhash
 #: Words in a shingle.
 WIDTH = 5
 _FACTOR, _LAST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_MIX = np.uint64(0xD6E8FEB86659FD93)
 _hash = xxhash.xxh3_64_intdigest
 
 
@@ -25,6 +26,13 @@ def word_hashes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(_hash, chain.from_iterable(texts)), np.uint64, starts[-1]), starts
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-mixed hashes of hashes."""
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    x = (x ^ (x >> np.uint64(32))) * _MIX
+    return x ^ (x >> np.uint64(32))
+
+
 def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each position on; the last positions are missing."""
     last = len(hashes) - width + 1

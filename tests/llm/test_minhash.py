@@ -9,7 +9,7 @@ import pytest
 
 from conftest import MEDIUM, ODD
 from tessera.llm import minhash
-from tessera.llm.shingles import shingle_sets
+from tessera.llm.shingles import mixed, shingle_sets
 
 
 def groups(texts):
@@ -68,10 +68,10 @@ def test_signatures_follow_their_definition():
     for own, signature in zip(sets, minhash.signatures(sets)):
         expected = [None] * minhash.SLOTS
         for x in own:
-            [walk] = minhash._mixed(np.array([x])).tolist()
+            [walk] = mixed(np.array([x])).tolist()
             at, stride = walk % minhash.SLOTS, (walk >> 32) % (minhash.SLOTS - 1) + 1
             for rank in range(minhash.SLOTS):
-                [value] = minhash._mixed(np.array([x]) + np.array([rank + 1], np.uint64) * minhash._STEP).tolist()
+                [value] = mixed(np.array([x]) + np.array([rank + 1], np.uint64) * minhash._STEP).tolist()
                 expected[at] = min(expected[at] or (rank, value), (rank, value))
                 at = (at + stride) % minhash.SLOTS
         assert [int(x) for x in signature] == [e[1] if e else int(minhash._EMPTY) for e in expected]
