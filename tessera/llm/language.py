@@ -9,7 +9,6 @@ factorises over words, and each distinct word is scored once per worker.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,6 @@ REMEMBERED = 300_000
 TOGETHER = 32
 _SPAN = TOGETHER + 1
 
-_LETTER = re.compile(r"[^\W\d_]")
 _WORD_START = "▁"
 
 
@@ -197,16 +195,17 @@ def train(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
     return PieceModel(languages, [spm.id_to_piece(i) for i in usable], counts[usable])
 
 
-def identify(spark: SparkSession, docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row of ``docs`` with ``lang_pred`` and ``score``, its share of the probability.
+def identify(spark: SparkSession, docs: DataFrame, model: PieceModel, language: str = "lang_pred",
+             score: str = "score") -> DataFrame:
+    """Every row of ``docs`` with its ``language`` and ``score``, the language's share of the probability.
 
     ``und`` with score 0 stands for a null text, a text without letters, and
     every text when the model knows no language.  Columns of ``docs`` that
-    have these names are replaced.
+    have the names of the two new columns are replaced.
     """
     prepare(spark)
     shared = spark.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop(language, score)
     fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,14 +213,14 @@ def identify(spark: SparkSession, docs: DataFrame, model: PieceModel) -> DataFra
         for b in batches:
             texts = b["text"].to_pylist()
             names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            usable = [i for i, t in enumerate(texts) if languages and t is not None and _LETTER.search(t)]
+            usable = [i for i, t in enumerate(texts) if languages and t is not None and any(map(str.isalpha, t))]
             for i, logs in zip(usable, scorer.texts([texts[i] for i in usable])):
                 best = int(np.argmax(logs))
                 names[i], scores[i] = languages[best], float(1 / np.exp(logs - logs[best]).sum())
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*b.schema.names, "lang_pred", "score"])
+                                             [*b.schema.names, language, score])
 
-    return kept.mapInArrow(predict, ", ".join([*fields, "lang_pred string, score double"]))
+    return kept.mapInArrow(predict, ", ".join([*fields, f"`{language}` string, `{score}` double"]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

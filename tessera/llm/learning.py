@@ -11,6 +11,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
 
 
+#: Hashes are compared with shares of this number.
+_WHOLE = 1 << 62
+
+
+def share(rows: int, wanted: int) -> int:
+    """How many of ``1 << 62`` hash values choose a row, so that about ``wanted`` of ``rows`` are chosen."""
+    return min(_WHOLE * wanted // rows, _WHOLE)
+
+
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``doc_id``.
 
@@ -19,8 +28,7 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     be small.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    million = 1_000_000
-    share = F.lit(0)
+    chosen = F.lit(0)
     for value, n in counts.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(min(million * per_label // n, million))).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < share).withColumn("stands_for", million / share)
+        chosen = F.when(F.col(label) == F.lit(value), F.lit(share(n, per_label))).otherwise(chosen)
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_WHOLE)) < chosen).withColumn("stands_for", _WHOLE / chosen)

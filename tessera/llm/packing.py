@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..tables import read_table
+from ..tables import read_table, saved
 from .session import prepare
 from .vocab import broadcast_file, byte_bpe
 
@@ -66,7 +66,9 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int = SEQUENCE) -> tuple
 
 def pieces(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, groups: int = 1,
            with_ids: bool = True) -> DataFrame:
-    """Token pieces of every row: ``doc_id, start, length, ids_crc32, doc_tokens, pack_group``.
+    """Token pieces of every row: ``doc_id, start, length, ids_crc32, doc_tokens, pack_group, piece``.
+
+    ``piece`` numbers them all.
 
     A null text counts as empty and has just the end id.  ``with_ids`` adds the
     token ids themselves.  Groups are dealt by position in the partition, so
@@ -75,11 +77,12 @@ def pieces(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
     """
     prepare(spark)
     ranks = broadcast_file(spark, VOCABULARY, vocabulary)
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "pack_group"]
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, pack_group long"
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "pack_group", "piece"]
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, pack_group long, piece long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, deal = byte_bpe(ranks), np.random.default_rng(TaskContext.get().partitionId())
+        part, done = TaskContext.get().partitionId(), 0
+        encoder, deal = byte_bpe(ranks), np.random.default_rng(part)
         for b in batches:
             rows, ids_of = [], []
             for doc, text in zip(b["doc_id"].to_pylist(), b["text"].to_pylist()):
@@ -91,6 +94,8 @@ def pieces(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
                         ids_of.append(own)
             out = [pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
             out.append(pa.array(deal.integers(groups, size=len(rows))))
+            out.append(pa.array((part << 40) + done + np.arange(len(rows))))
+            done += len(rows)
             if with_ids:
                 out.append(pa.array(ids_of, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(out, [*columns, *["ids"] * with_ids])
@@ -101,11 +106,16 @@ def pieces(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
 def pack(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, with_ids: bool = True) -> DataFrame:
     """Pieces of all documents with their ``sequence_id`` and ``offset`` in it.
 
-    Only the thin piece rows are grouped; ids travel with them when asked for.
+    Groups are dealt so that each holds ``GROUP`` pieces at most on average,
+    however long the documents are.  Only the thin piece rows are grouped; ids
+    join them afterwards.
     """
-    groups = max(1, math.ceil(docs.count() / GROUP))
-    cut = pieces(spark, docs, vocabulary, groups, with_ids)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema if f.name != "pack_group")
+    most = docs.agg(F.sum(F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / SEQUENCE) + 1)).first()[0] or 1
+    cut = pieces(spark, docs, vocabulary, math.ceil(most / GROUP), with_ids)
+    if with_ids:
+        cut = saved(spark, cut, "pieces")
+    thin = cut.drop("ids")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in thin.schema if f.name != "pack_group")
 
     def arrange(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "start", "ids_crc32"], kind="stable", ignore_index=True)
@@ -113,7 +123,8 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, wi
         return group.assign(sequence_id=(group["pack_group"].to_numpy() << 32) + bins, offset=offsets).drop(
             columns="pack_group")
 
-    return cut.groupBy("pack_group").applyInPandas(arrange, schema + ", sequence_id long, offset long")
+    packed = thin.groupBy("pack_group").applyInPandas(arrange, schema + ", sequence_id long, offset long")
+    return (packed.join(cut.select("piece", "ids"), "piece") if with_ids else packed).drop("piece")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:

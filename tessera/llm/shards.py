@@ -32,19 +32,13 @@ def records(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("text_key"))
 
 
-def with_slots(recs: DataFrame, slots: int = SLOTS, shards: int = SHARDS) -> DataFrame:
-    """Add ``virtual_slot``.
+def with_slots(recs: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Add ``virtual_slot``, which only the record's own id and text decide.
 
-    Equal texts share a slot.  A slot that outweighs half a shard's share, such
-    as one text copied into a third of the rows, is spread over all slots by
-    ``doc_id`` instead; there can be at most ``2 * shards`` such slots.
+    New records and new shards never change it, so a stored map stays valid.  A
+    text copied into many rows is spread by their ids.
     """
-    slot = F.pmod("text_key", F.lit(slots)).cast("int")
-    weights = slot_weights(recs.withColumn("virtual_slot", slot))
-    limit = sum(weights.values()) / (2 * shards)
-    heavy = [s for s, w in weights.items() if w > limit]
-    spread = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(slots)).cast("int")
-    return recs.withColumn("virtual_slot", F.when(slot.isin(heavy), spread).otherwise(slot))
+    return recs.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(slots)).cast("int"))
 
 
 def slot_weights(slotted: DataFrame) -> dict[int, int]:
@@ -129,13 +123,16 @@ def place(slotted: DataFrame, slot_map: DataFrame) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 8 shards of near-equal bytes.
 
-    Repeated rows are separate records.  A null ``doc_id`` is kept.  An empty
-    table gives no rows.
+    ``next_shard`` is its place after one more shard is added, by the edited map
+    that is stored as the second version.  Repeated rows are separate records.
+    A null ``doc_id`` is kept.  An empty table gives no rows.
     """
     recs = saved(spark, records(read_table(spark, folder, "documents")), "shard-records")
     slotted = with_slots(recs)
-    shard_of = rebalance([None] * SLOTS, slot_weights(slotted), SHARDS)
-    slot_map = save_map(spark, shard_of, scratch_path(spark, "slot-map"), 1)
-    return place(slotted, slot_map).select(
+    weights, maps = slot_weights(slotted), scratch_path(spark, "slot-map")
+    shard_of = rebalance([None] * SLOTS, weights, SHARDS)
+    slot_map = save_map(spark, shard_of, maps, 1)
+    edited = save_map(spark, rebalance(shard_of, weights, SHARDS + 1), maps, 2).withColumnRenamed("shard", "next_shard")
+    return place(slotted, slot_map).join(F.broadcast(edited), "virtual_slot").select(  # one row per virtual slot
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "next_shard")

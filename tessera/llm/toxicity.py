@@ -32,9 +32,8 @@ HOMOGLYPHS = {"а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h",
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "l": "i"}
 SYMBOLS = {"@": "a", "$": "s"}
 
-#: Labelled documents learned from, per label, and terms kept at most.
+#: Labelled documents learned from, per label.  They also bound the lexicon.
 PER_LABEL = 5000
-MAX_TERMS = 5000
 #: Least evidence for a term, as a log-likelihood ratio.
 EVIDENCE = 15.0
 
@@ -135,7 +134,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_label: in
     weight = F.log((F.col("bad") + 0.5) / (totals[0] + 1)) - F.log((F.col("good") + 0.5) / (totals[1] + 1))
     terms = (words.where((F.col("bad") > 0) & (weight > 1.5) & (ratio >= EVIDENCE))
              .select("word", weight.alias("weight"), "harmless")
-             .orderBy(F.desc("weight"), "word").limit(MAX_TERMS).collect())
+             .orderBy(F.desc("weight"), "word").collect())
     lexicon = Lexicon({r["word"]: r["weight"] for r in terms},
                       [f"{b} {r['word']}" for r in terms for b in r["harmless"]])
     lexicon.threshold = _threshold(densities(spark, sample, lexicon))

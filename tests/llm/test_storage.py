@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from conftest import MEDIUM
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import packing, shards, warc
@@ -109,10 +110,25 @@ def test_shards_are_level_and_gapless(spark, tmp_path):
         slots[r.shard].append(r.slot)
     assert sorted(((r.doc_id, r.size, r.text_crc32) for r in got), key=str) == sorted(
         ((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in rows), key=str)
+    assert all(r.next_shard in (r.shard, 8) for r in got) and 8 in {r.next_shard for r in got}
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.01 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_slots_do_not_depend_on_other_records(spark):
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    many = one.unionByName(spark.createDataFrame([(i, "copy" * 500) for i in range(3, 300)], one.schema))
+    few, all_ = ({r.doc_id: r.virtual_slot for r in shards.with_slots(shards.records(d)).collect()} for d in (one, many))
+    assert few.items() <= all_.items() and len(set(all_.values())) > 250
+
+
+def test_groups_are_bounded_by_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 50)
+    docs = spark.createDataFrame([(i, "word " * 40_000) for i in range(30)], "doc_id long, text string")
+    sizes = packing.pack(spark, docs, with_ids=False).groupBy((F.col("sequence_id") / (1 << 32)).cast("long")).count().collect()
+    assert max(r["count"] for r in sizes) <= 60
+
+
 def test_new_shard_takes_slots_only_into_itself(spark, tmp_path):
     weights = {s: 50 + s * 7919 % 100 for s in range(1000)}
     old = shards.rebalance([None] * 1000, weights, 8)
