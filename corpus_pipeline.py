@@ -17,10 +17,18 @@ from tessera.tables import read_table, saved
 LANGUAGE_SCORE = 0.5
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters go."""
-    found = language.identify(spark, docs, language.train(spark, docs))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LANGUAGE_SCORE)).select(docs.columns)
+    name, score = free_name(docs, "found_language"), free_name(docs, "found_score")
+    found = language.identify(spark, docs, language.train(spark, docs), name, score)
+    return found.where((F.col(name) != language.UNDETERMINED) & (F.col(score) >= LANGUAGE_SCORE)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,9 +37,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     A row without ``doc_id`` has no group and stays.  Unrelated texts under one
     id are in different groups, so each of them stays too.
     """
-    named = docs.where(F.col("doc_id").isNotNull()).withColumn("text_key", F.xxhash64("text"))
-    return (named.join(jaccard.first_documents(spark, docs), ["doc_id", "text_key"], "left_semi")
-            .dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    key = free_name(docs, "text_key")
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn(key, F.xxhash64("text"))
+    return (named.join(jaccard.first_documents(spark, docs).withColumnRenamed("text_key", key), ["doc_id", key], "left_semi")
+            .dropDuplicates(["doc_id", key]).select(docs.columns)
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 
