@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of a GTFS time: one or two hour digits, two minute and second digits.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 MAX_HOUR = 47
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _NUM_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

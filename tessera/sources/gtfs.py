@@ -47,13 +47,15 @@ def tag_agency(df: DataFrame, agency: str) -> DataFrame:
     return df.withColumn("agency", F.lit(agency))
 
 
-def read_member(spark: SparkSession, feed_dir: str, member: str) -> DataFrame:
+def read_member(spark: SparkSession, feed_dir: str, member: str, line_breaks: bool = True) -> DataFrame:
     """Raw text of ``<feed_dir>/<member>.txt``, every column a string.
 
     Each feed is read on its own: Spark maps CSV columns by position across
     files, so reading two feeds with different header orders together would
-    swap values.
+    swap values.  A member whose quoted fields hold no ``line_breaks`` can be
+    split among tasks.
     """
     return (spark.read.option("header", "true").option("escape", '"')
+            .option("multiLine", str(line_breaks).lower())
             .option("inferSchema", "false").option("encoding", "UTF-8")
             .csv(f"{feed_dir.rstrip('/')}/{member}.txt"))

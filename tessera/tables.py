@@ -91,9 +91,13 @@ def tune_session(spark: SparkSession) -> None:
 # ---------------------------------------------------------------- managed tables
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """Create the target schema when absent, optionally at a chosen location."""
+    """Create the target schema when absent, optionally at a chosen location.
+
+    ``schema`` may name its catalog too, as in ``catalog.schema``.
+    """
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{loc}")
+    quoted = ".".join(f"`{part}`" for part in schema.split("."))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}{loc}")
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
@@ -131,7 +135,7 @@ def table_inventory(spark: SparkSession, schema: str) -> DataFrame:
     if not names:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     from pyspark.sql import functions as F
-    parts = [spark.table(f"`{schema}`.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [spark.table(f"{schema}.`{n}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), F.col("row_count").cast("long"))
              for n in names]
     out = parts[0]
