@@ -6,7 +6,8 @@ no Python worker and no shuffle.
 
 Reprojection supports the inverse Lambert conformal conic projection with two
 standard parallels (Snyder, *Map Projections: A Working Manual*, USGS
-Professional Paper 1395, chapter 15), Web Mercator, and identity for EPSG:4326
+Professional Paper 1395, chapter 15), the inverse transverse Mercator projection
+(Krüger's series in the third flattening, to the fourth power), Web Mercator, and identity for EPSG:4326
 and 4269 (NAD83 is treated as WGS84).  Other CRS ids are unsupported: callers
 get NULL coordinates and a warning.
 """
@@ -71,7 +72,28 @@ EPSG_3347 = LambertConic(a=6378137.0, inv_f=298.257222101, lat1=49.0, lat2=77.0,
                          lat0=63.390675, lon0=-(91 + 52 / 60), false_easting=6200000.0,
                          false_northing=3000000.0)
 
-LAMBERT = {3347: EPSG_3347}
+# Quebec Lambert (EPSG:32198): GRS80 ellipsoid, standard parallels 60 and 46 N, origin 44 N 68 30' W.
+EPSG_32198 = LambertConic(a=6378137.0, inv_f=298.257222101, lat1=60.0, lat2=46.0, lat0=44.0, lon0=-68.5,
+                          false_easting=0.0, false_northing=0.0)
+
+
+@dataclass(frozen=True)
+class TransverseMercator:
+    """Transverse Mercator from the equator, on an ellipsoid (degrees, metres)."""
+
+    a: float
+    inv_f: float
+    lon0: float
+    scale: float
+    false_easting: float
+
+
+# UTM zone 18 N on the WGS84 ellipsoid, and MTM zone 8 on GRS80.
+EPSG_32618 = TransverseMercator(a=6378137.0, inv_f=298.257223563, lon0=-75.0, scale=0.9996, false_easting=500000.0)
+EPSG_2950 = TransverseMercator(a=6378137.0, inv_f=298.257222101, lon0=-73.5, scale=0.9999, false_easting=304800.0)
+
+LAMBERT = {3347: EPSG_3347, 32198: EPSG_32198}
+TRANSVERSE = {32618: EPSG_32618, 2950: EPSG_2950}
 GEOGRAPHIC = (4326, 4269)
 WEB_MERCATOR = (3857, 900913)
 WEB_MERCATOR_R = 6378137.0
@@ -79,7 +101,7 @@ WEB_MERCATOR_R = 6378137.0
 
 def supported_crs(srid: int | None) -> bool:
     """True when vertices of ``srid`` can be converted to WGS84 (0 / None: left as is)."""
-    return srid in (None, 0) or srid in LAMBERT or srid in GEOGRAPHIC or srid in WEB_MERCATOR
+    return srid in (None, 0) or srid in LAMBERT or srid in TRANSVERSE or srid in GEOGRAPHIC or srid in WEB_MERCATOR
 
 
 def _lambert_inverse(p: LambertConic, v: Column) -> Column:
@@ -110,6 +132,37 @@ def _lambert_inverse(p: LambertConic, v: Column) -> Column:
     return _let(chi, lambda c: F.struct(F.degrees(lam).alias("x"), latitude(c).alias("y"), v["z"].alias("z")))
 
 
+def _transverse_inverse(p: TransverseMercator, v: Column) -> Column:
+    """The vertex ``v`` in degrees."""
+    f = 1 / p.inv_f
+    n = f / (2 - f)
+    radius = p.scale * p.a / (1 + n) * (1 + n ** 2 / 4 + n ** 4 / 64)
+    to_sphere = (n / 2 - 2 * n ** 2 / 3 + 37 * n ** 3 / 96 - n ** 4 / 360, n ** 2 / 48 + n ** 3 / 15 - 437 * n ** 4 / 1440,
+                 17 * n ** 3 / 480 - 37 * n ** 4 / 840, 4397 * n ** 4 / 161280)
+    to_latitude = (2 * n - 2 * n ** 2 / 3 - 2 * n ** 3 + 116 * n ** 4 / 45, 7 * n ** 2 / 3 - 8 * n ** 3 / 5 - 227 * n ** 4 / 45,
+                   56 * n ** 3 / 15 - 136 * n ** 4 / 35, 4279 * n ** 4 / 630)
+
+    def spherical(c: Column) -> Column:
+        up, across = c["up"], c["across"]
+        for k, factor in enumerate(to_sphere, 1):
+            up = up - F.lit(factor) * F.sin(F.lit(2.0 * k) * c["up"]) * F.cosh(F.lit(2.0 * k) * c["across"])
+            across = across - F.lit(factor) * F.cos(F.lit(2.0 * k) * c["up"]) * F.sinh(F.lit(2.0 * k) * c["across"])
+        return F.struct(up.alias("up"), across.alias("across"))
+
+    def angles(c: Column) -> Column:
+        return F.struct(F.asin(F.sin(c["up"]) / F.cosh(c["across"])).alias("chi"),
+                        F.atan2(F.sinh(c["across"]), F.cos(c["up"])).alias("lam"))
+
+    def degrees(c: Column) -> Column:
+        latitude = c["chi"]
+        for k, factor in enumerate(to_latitude, 1):
+            latitude = latitude + F.lit(factor) * F.sin(F.lit(2.0 * k) * c["chi"])
+        return F.struct((F.lit(p.lon0) + F.degrees(c["lam"])).alias("x"), F.degrees(latitude).alias("y"), v["z"].alias("z"))
+
+    start = F.struct((v["y"] / F.lit(radius)).alias("up"), ((v["x"] - F.lit(p.false_easting)) / F.lit(radius)).alias("across"))
+    return _let(start, lambda s: _let(spherical(s), lambda c: _let(angles(c), degrees)))
+
+
 def _mercator_inverse(v: Column) -> Column:
     """The vertex ``v`` in degrees."""
     lon = F.degrees(v["x"] / F.lit(WEB_MERCATOR_R))
@@ -143,6 +196,8 @@ def to_wgs84(geom: Column, srid: int | None) -> Column:
         return geom
     if srid in LAMBERT:
         return map_vertices(geom, lambda v: _lambert_inverse(LAMBERT[srid], v), 4326)
+    if srid in TRANSVERSE:
+        return map_vertices(geom, lambda v: _transverse_inverse(TRANSVERSE[srid], v), 4326)
     if srid in WEB_MERCATOR:
         return map_vertices(geom, _mercator_inverse, 4326)
     return F.lit(None).cast(geom_type_ddl())
@@ -330,7 +385,7 @@ def to_wgs84_by(geom: Column, srid: Column) -> Column:
     0 or NULL leaves vertices as they are; an unsupported id gives NULL.
     """
     out = F.when(srid.isNull() | (srid == 0) | srid.isin(*GEOGRAPHIC), geom)
-    for code in LAMBERT:
+    for code in (*LAMBERT, *TRANSVERSE):
         out = out.when(srid == code, to_wgs84(geom, code))
     out = out.when(srid.isin(*WEB_MERCATOR), to_wgs84(geom, WEB_MERCATOR[0]))
     return out

@@ -178,12 +178,14 @@ def _gpkg_layer_meta(path: str, layer: str | None) -> tuple[str, str, int | None
 
 
 def gpkg_layers(path: str) -> list[dict]:
-    """Layers of one file in content order: name, data type and srs id."""
+    """Layers of one file in content order: name, data type and EPSG code (0 when undefined)."""
     con = sqlite3.connect(f"file:{path}?mode=ro&immutable=1", uri=True)
     try:
         rows = con.execute(
-            "SELECT c.table_name, c.data_type, g.srs_id FROM gpkg_contents c "
+            "SELECT c.table_name, c.data_type, CASE WHEN upper(s.organization) = 'EPSG' "
+            "THEN s.organization_coordsys_id WHEN g.srs_id IS NOT NULL THEN 0 END FROM gpkg_contents c "
             "LEFT JOIN gpkg_geometry_columns g ON g.table_name = c.table_name "
+            "LEFT JOIN gpkg_spatial_ref_sys s ON s.srs_id = g.srs_id "
             "ORDER BY c.rowid").fetchall()
     finally:
         con.close()

@@ -102,7 +102,7 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
                     fmt: str = "parquet") -> None:
-    """Replace the rows and the columns of table ``schema.table`` with ``df``.
+    """Replace the rows and the columns of table ``schema.table`` or ``catalog.schema.table`` with ``df``.
 
     Delta overwrites atomically by itself.  For plain file formats the rows go
     to a managed staging table first, which takes the name once every task has
@@ -116,7 +116,8 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
     staging = f"{name}_staging_{uuid.uuid4().hex}"
     df.write.format(fmt).saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    within_catalog = ".".join(name.split(".")[-2:])  # a table cannot be renamed into another catalog
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {within_catalog}")
 
 
 def row_count(spark: SparkSession, name: str) -> int:
