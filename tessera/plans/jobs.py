@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.names import clean_name, normalize_columns
 from ..functions.region import QUEBEC_CODES, region_match
-from ..tables import fresh_schema, overwrite_table, read_table, table_inventory, tune_session
+from ..sources.csv import read_csv_files, write_csv_files
+from ..tables import (fresh_schema, overwrite_table, read_table, scratch_path, table_inventory,
+                      tune_session)
 from .loads import LoadResult, ingest_rows, report, route_layers
 from .setup import (TableInputs, load_csv_entry, load_geo_entry, load_gtfs_entry,
                     load_layers_entry, run_setup)
@@ -69,6 +71,13 @@ def load_facility_csv(spark: SparkSession, folder: str,
     return spark.table(f"{schema}.{res.table_name}")
 
 
+def facility_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every facility file as CSV and read all of them back with the table's own types."""
+    rows, path = read_table(spark, folder, "facility_rows"), scratch_path(spark, "facility-csv")
+    write_csv_files(rows, path, "source_file")
+    return read_csv_files(spark, path, rows.schema)
+
+
 def facility_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four facility files and report rows read, kept and saved per table."""
     inputs, schema = _start(spark, folder)

@@ -10,10 +10,13 @@ inside quotes, so files are read with ``multiLine``, one task per file.  Pass
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "quote": '"',
                "multiLine": "true"}
+#: Keeps outer spaces, and writes both NULL and an empty text as an empty field.
+PLAIN_FIELDS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": "", "nullValue": ""}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -35,3 +38,14 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as header-first CSV part files that ``read_csv`` reads back unchanged."""
     (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false")
      .options(**options).csv(path))
+
+
+def write_csv_files(df: DataFrame, path: str, file_column: str) -> None:
+    """Write one CSV file for each value of ``file_column``, in a folder of its own under ``path``."""
+    (df.withColumn("_file", F.col(file_column)).repartition(file_column).write.mode("errorifexists")
+     .partitionBy("_file").options(**CSV_OPTIONS).options(**PLAIN_FIELDS).csv(path))
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows that ``write_csv_files`` wrote under ``path``; an empty text comes back as NULL."""
+    return read_csv(spark, path, schema, recursiveFileLookup="true", **PLAIN_FIELDS)

@@ -74,7 +74,7 @@ def test_unreadable_archives_are_reported(spark):
 
 def test_release_merge(spark):
     schema = "file string, id long, name string, size double"
-    old = [("a", 1, "x", 1.0), ("a", 2, None, 2.0), ("a", 3, "é", None), ("b", 1, "same", None), ("b", 2, "gone", 0.0)]
+    old = [("a", 1, "x", 1.0), ("a", 2, None, 2.0), ("a", 3, "\u00e9", None), ("b", 1, "same", None), ("b", 2, "gone", 0.0)]
     new = [("a", 1, "X", None), ("a", 2, None, 2.0), ("a", 3, "e\u0301", None), ("b", 1, "same", None), ("b", 1, "same", None), ("b", 3, "new", 0.0)]
     spark.sql("CREATE SCHEMA IF NOT EXISTS merges")
     spark.createDataFrame(old, schema).write.mode("overwrite").saveAsTable("merges.records")
