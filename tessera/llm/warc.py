@@ -17,13 +17,18 @@ REVISIT_BYTES = 1000
 CRLF = "\r\n"
 
 
+#: What a revisit record says about the payload it leaves out.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Of records with equal large payloads the one with the largest ``page_id``
     is the response and the others revisit it.  A null html is an empty
     payload, a null url leaves out the target header, and line breaks in a url
-    are percent-encoded.  A record without ``page_id`` is always a response.
+    are percent-encoded.  A record without ``page_id`` is always a response, with
+    a random record id.
     """
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     recs = (pages.select("page_id", "url", payload.alias("payload"))
@@ -43,10 +48,11 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     header = F.concat(F.concat_ws(
         CRLF, F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:"), F.coalesce(F.concat(F.lit("page:"), F.col("page_id")), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
         F.when(revisit, line("WARC-Refers-To", F.concat(
             F.lit("<urn:page:"), F.col("response_id"), F.lit(">")))),
+        F.when(revisit, line("WARC-Profile", F.lit(SAME_PAYLOAD))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes"))),
         line("WARC-Target-URI", uri)), F.lit(CRLF * 2))

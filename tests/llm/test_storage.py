@@ -73,6 +73,8 @@ def test_archive_round_trip(spark, tmp_path):
         assert head.startswith(b"WARC/1.1\r\n")
         assert body == (b"" if r.record_type == "revisit" else bytes(r.payload)) + b"\r\n\r\n"
         assert f"Content-Length: {len(body) - 4}".encode() in head.split(b"\r\n")
+        names = {line.split(b":")[0] for line in head.split(b"\r\n")[1:]}
+        assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date"} <= names and (b"WARC-Profile" in names) == (r.record_type == "revisit")
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 4
 
 
