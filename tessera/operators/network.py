@@ -56,7 +56,8 @@ def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataF
     """Connected components of an undirected graph within each feed.
 
     ``nodes``: ``(feed, stop_id)``; ``edges``: ``(feed, src, dst)``.  A
-    component is named after its smallest ``stop_id`` in code-point order.
+    component is named after the smallest ``stop_id`` of its given nodes in
+    code-point order.
     Returns ``(feed, stop_id, component, size)`` for the given nodes.
     """
     def node(stop: str) -> F.Column:
@@ -65,8 +66,8 @@ def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataF
     linked = component_labels(spark, edges.select(node("src").alias("src"), node("dst").alias("dst")))
     labels = (nodes.distinct().withColumn("node", node("stop_id")).join(linked, "node", "left")
               .select(*NODE, F.coalesce("component.stop_id", "stop_id").alias("component")))
-    sizes = labels.groupBy("feed", "component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["feed", "component"]).select(*NODE, "component", "size")
+    sizes = labels.groupBy("feed", "component").agg(F.count(F.lit(1)).alias("size"), F.min("stop_id").alias("name"))
+    return labels.join(sizes, ["feed", "component"]).select(*NODE, F.col("name").alias("component"), "size")
 
 
 def transit_stop_components(spark: SparkSession, folder: str) -> DataFrame:

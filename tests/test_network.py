@@ -71,3 +71,10 @@ def test_components_match_union_find(spark, folder):
     got = {(r.feed, r.stop_id): (r.component, r.size)
            for r in network.transit_stop_components(spark, folder).collect()}
     assert got == exp
+
+
+def test_component_is_named_after_a_given_node(spark):
+    nodes = spark.createDataFrame([("f", "b"), ("f", "c"), ("f", "d")], "feed string, stop_id string")
+    edges = spark.createDataFrame([("f", "b", "a"), ("f", "c", "a")], "feed string, src string, dst string")
+    got = sorted(tuple(r) for r in network.components(spark, nodes, edges).collect())
+    assert got == [("f", "b", "b", 2), ("f", "c", "b", 2), ("f", "d", "d", 1)]
