@@ -104,6 +104,17 @@ def supported_crs(srid: int | None) -> bool:
     return srid in (None, 0) or srid in LAMBERT or srid in TRANSVERSE or srid in GEOGRAPHIC or srid in WEB_MERCATOR
 
 
+def project(lon: Column, lat: Column, p: LambertConic) -> Column:
+    """Projected ``struct<x, y>`` in metres of a point in degrees."""
+    n, a_f, rho0 = p.constants
+    phi, theta = F.radians(lat), F.lit(n) * F.radians(lon - F.lit(p.lon0))
+    s = F.lit(p.e) * F.sin(phi)
+    t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - s) / (1 + s), F.lit(p.e / 2))
+    rho = F.lit(a_f) * F.pow(t, F.lit(n))
+    return F.struct((F.lit(p.false_easting) + rho * F.sin(theta)).alias("x"),
+                    (F.lit(p.false_northing + rho0) - rho * F.cos(theta)).alias("y"))
+
+
 def _lambert_inverse(p: LambertConic, v: Column) -> Column:
     """The vertex ``v`` in degrees."""
     x, y = v["x"], v["y"]
@@ -234,6 +245,13 @@ _XY = "struct<x:double,y:double>"
 _SEGS = f"array<struct<a:{_XY},b:{_XY}>>"
 
 
+def ring_segments(geom: Column) -> Column:
+    """Segments ``struct<a, b>`` of all rings and lines of a geometry, as an array."""
+    rings = F.flatten(F.transform(geom["parts"], lambda p: p["rings"]))
+    flat = F.transform(rings, lambda r: F.transform(r, lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y"))))
+    return F.flatten(F.transform(flat, lambda r: F.coalesce(_segments(r), F.array().cast(_SEGS))))
+
+
 def _polygon_centroid(rings: Column) -> Column:
     """``struct<a, x, y>``: total area and area centroid of shifted rings (shell first)."""
     def signed(r):
