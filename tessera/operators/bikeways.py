@@ -1,6 +1,6 @@
-"""Nearest bikeways, measured to any point along their lines.
+"""Nearest bikeways, measured to any point along their lines, and connected pieces of the network.
 
-Points and lines are put into square cells, and both sides' cells are halved in steps
+For the nearest ones, points and lines are put into square cells, and both sides' cells are halved in steps
 from one covering everything.  In each step a pair of cells is kept only if it can still hold the nearest
 line of some point.  Only lines in the cells left at the end are measured.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geometry import EPSG_3347, project, ring_segments
+from ..functions.graph import component_labels
 from ..functions.region import region_match
 from ..sources.gpkg import decode_geometry
 from ..tables import read_table, saved, tune_session
@@ -24,6 +25,9 @@ SPLIT, STEPS = 4, 8
 COMFORT = {"cycle track": "high", "local street bikeway": "high", "bike path": "high",
            "multi-use path": "medium", "painted bike lane": "low"}
 
+#: Ends of lines at most this far apart in metres are joined.
+JOIN_M = 1.0
+
 
 def _cell(point: Column, x: str, y: str) -> list[Column]:
     return [F.floor(point["x"] / EDGE_M).alias(x), F.floor(point["y"] / EDGE_M).alias(y)]
@@ -98,3 +102,39 @@ def school_bikeway_access(spark: SparkSession, folder: str) -> DataFrame:
              .select("fid", "kind", F.explode(ring_segments(F.col("g"))).alias("s")))
     return nearest_lines(spark, schools, lines, sorted(set(COMFORT.values()))).select(
         F.col("id").alias("index"), F.col("kind").alias("comfort"), "fid", F.col("distance").alias("distance_m"))
+
+
+def connected_lines(spark: SparkSession, ends: DataFrame) -> DataFrame:
+    """``fid, component``: features joined by ends within ``JOIN_M``, named after a common cell.
+
+    ``ends`` holds ``fid, x, y``.  Cells are so small that all ends in one are joined, so ends
+    are compared only with those of other cells, and any number of lines may meet at one place.
+    """
+    edge = 0.7 * JOIN_M
+    placed = saved(spark, ends.select("fid", "x", "y", F.struct(F.floor(F.col("x") / edge).alias("i"), F.floor(F.col("y") / edge).alias("j"))
+                                      .alias("cell")), "line-ends")
+    places = placed.select("x", "y", "cell").distinct()
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(-2, 3) for j in range(-2, 3) if (i, j) > (0, 0)])
+    around = places.withColumn("step", F.explode(steps)).select(
+        F.col("cell").alias("src"), F.col("x").alias("ox"), F.col("y").alias("oy"),
+        F.struct((F.col("cell.i") + F.col("step.i")).alias("i"), (F.col("cell.j") + F.col("step.j")).alias("j")).alias("cell"))
+    close = (around.join(places, "cell").where(F.hypot(F.col("x") - F.col("ox"), F.col("y") - F.col("oy")) <= JOIN_M)
+             .select("src", F.col("cell").alias("dst")))
+    first = placed.groupBy("fid").agg(F.min("cell").alias("src"))
+    own = placed.join(first, "fid").select("src", F.col("cell").alias("dst"))
+    labels = component_labels(spark, own.unionByName(close).distinct())
+    return first.join(labels.withColumnRenamed("node", "src"), "src").select("fid", "component")
+
+
+def cycling_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected piece of the Quebec cycling network for every feature, named after its smallest ``fid``."""
+    tune_session(spark)
+    features = saved(spark, read_table(spark, folder, "geo_features").where("layer = 'cycling_network'").where(region_match("Prov_Terr"))
+                     .select("fid", decode_geometry("geom").alias("g")).where("g IS NOT NULL AND NOT g.is_empty"), "bikeways")
+    lines = features.select("fid", F.explode("g.parts").alias("part")).where("part.dim = 1").select("fid", F.col("part.rings")[0].alias("line"))
+    ends = lines.select("fid", F.explode(F.array(F.get("line", F.lit(0)), F.try_element_at("line", F.lit(-1)))).alias("v")).where("v IS NOT NULL")
+    found = features.select("fid").join(connected_lines(spark, ends.select("fid", "v.x", "v.y")), "fid", "left")
+    # A feature without lines is a piece of its own.
+    named = saved(spark, found.select("fid", F.coalesce(F.to_json("component"), F.col("fid").cast("string")).alias("piece")), "pieces")
+    pieces = named.groupBy("piece").agg(F.min("fid").alias("component"), F.count(F.lit(1)).alias("size"))
+    return named.join(pieces, "piece").select("fid", "component", "size")

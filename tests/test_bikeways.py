@@ -6,9 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SMALL
+from conftest import ODD, SMALL
 from tessera.functions.geometry import EPSG_3347, project
-from tessera.operators.bikeways import nearest_lines, school_bikeway_access
+from tessera.operators.bikeways import connected_lines, cycling_network_components, nearest_lines, school_bikeway_access
 
 
 def distance(p, a, b):
@@ -49,3 +49,34 @@ def test_schools(spark):
     got = school_bikeway_access(spark, SMALL)
     assert got.columns == ["index", "comfort", "fid", "distance_m"]
     assert got.groupBy("index").count().select("count").distinct().count() == 1
+
+
+def pieces(ends):
+    """Features grouped by comparing every end with every other."""
+    group = {f: f for f, _, _ in ends}
+    for f, x, y in ends:
+        for g, u, v in ends:
+            if group[f] != group[g] and math.hypot(x - u, y - v) <= 1:
+                old, new = group[f], group[g]
+                group = {k: new if n == old else n for k, n in group.items()}
+    return {frozenset(k for k in group if group[k] == n) for n in set(group.values())}
+
+
+def test_connected_lines(spark):
+    rng = random.Random(8)
+    ends = [(i // 2, rng.uniform(-12, 12), rng.uniform(-12, 12)) for i in range(120)]
+    ends += [(100, 50.0, 50.0), (101, 51.0, 50.0), (102, 52.0001, 50.0), (103, 50.0, 49.0)] + [(200 + i, 80.0, 80.0) for i in range(20)]
+    found = {}
+    for r in connected_lines(spark, spark.createDataFrame(ends, "fid long, x double, y double")).collect():
+        found.setdefault(r.component, set()).add(r.fid)
+    assert {frozenset(v) for v in found.values()} == pieces(ends)
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD])
+def test_pieces_of_the_network(spark, folder):
+    rows = cycling_network_components(spark, folder).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.component, []).append(r)
+    assert len({r.fid for r in rows}) == len(rows) > 0
+    assert all(name == min(r.fid for r in g) and {r["size"] for r in g} == {len(g)} for name, g in groups.items())
