@@ -44,6 +44,25 @@ def test_search_of_few_and_no_vectors(spark):
     assert mtree.top_products(spark, mtree.integer_vectors(spark.createDataFrame([], schema)), 2).count() == 0
 
 
+def test_search_visits_few_nodes(spark):
+    """Vectors in far clusters: a query needs its own cluster only."""
+    rng = np.random.default_rng(2)
+    centres = np.eye(8) * 50
+    vectors = spark.createDataFrame([(i, (centres[i % 8] + rng.normal(size=8) / 10).tolist()) for i in range(2000)],
+                                    "vec_id long, embedding array<double>")
+    nodes, width, largest = mtree.build_nodes(spark, mtree.integer_vectors(vectors))
+    visits = mtree.visits(spark, nodes, width, largest, 10).selectExpr("sum(size(queries))").first()[0]
+    assert nodes.count() >= 30 and 200 <= visits <= 200 * nodes.count() / 4
+
+
+def test_search_is_exact_beyond_doubles(spark):
+    rows = [(i, [2.0 ** 22 + i / 256, 1.0]) for i in range(20)]
+    got = mtree.top_products(spark, mtree.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), 20)
+    whole = [(2 ** 30 + i, 256) for i in range(20)]
+    assert [(r.vec_id, r.score) for r in got.orderBy("rank").collect()] == [
+        (i, whole[0][0] * whole[i][0] + 256 * 256) for i in (19, 18, 17, 16, 15)]
+
+
 def groups(texts: dict) -> dict:
     """Components by comparing every pair of sets."""
     ids = [i for i in texts if i is not None]
