@@ -4,7 +4,8 @@ A text is cut into segments where the tokenizer always starts a new pre-token,
 so segments can be encoded apart.  A segment tree keeps the characters and
 tokens of each segment and their sums.  An edit is located by descending the
 tree.  Only the segments it touches are encoded again, joined with a neighbour
-where the edit made their border unsafe.
+where the edit made their border unsafe, and cut into segments anew, so that a
+long insertion does not become one segment that later edits encode whole.
 """
 
 from __future__ import annotations
@@ -46,14 +47,18 @@ class CountTree:
 
     @classmethod
     def build(cls, parts: list[str], encoder: tiktoken.Encoding) -> "CountTree":
-        leaves = 1 << max(0, len(parts) - 1).bit_length()
-        tree = cls([0] * (2 * leaves), [0] * (2 * leaves))
-        for i, part in enumerate(parts):
-            tree.chars[leaves + i], tree.tokens[leaves + i] = len(part), count(part, encoder)
-        for i in range(leaves - 1, 0, -1):
-            tree._sum(i)
+        tree = cls([], [])
+        tree._grow([len(p) for p in parts], [count(p, encoder) for p in parts])
         return tree
 
+    def _grow(self, chars: list[int], tokens: list[int]) -> None:
+        """Start again from the given leaves."""
+        self.leaves = 1 << max(0, len(chars) - 1).bit_length()
+        unused = [0] * (self.leaves - len(chars))
+        self.chars, self.tokens = [0] * self.leaves + chars + unused, [0] * self.leaves + tokens + unused
+        for i in range(self.leaves - 1, 0, -1):
+            self._sum(i)
+
     def _sum(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
         self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
@@ -75,6 +80,17 @@ class CountTree:
             i //= 2
             self._sum(i)
 
+    def replace(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """New segments in place of those from ``first`` to ``last``; the tree grows if they do not fit."""
+        unused = [0] * (last - first + 1 - len(chars))
+        if len(chars) <= last - first + 1:
+            for i, both in enumerate(zip(chars + unused, tokens + unused), first):
+                self.put(i, *both)
+            return
+        leaves = [*zip(self.chars, self.tokens)][self.leaves:]
+        kept = [leaf for leaf in leaves[:first] + [*zip(chars, tokens)] + leaves[last + 1:] if leaf[0]]
+        self._grow([c for c, _ in kept], [t for _, t in kept])
+
 
 def count(text: str, encoder: tiktoken.Encoding) -> int:
     return len(encoder.encode_to_numpy(text, allowed_special="all"))
@@ -94,9 +110,8 @@ def edit(text: str, tree: CountTree, start: int, end: int, new: str, encoder: ti
     while right < len(text) and not _BORDER.match(text, right):
         last, begin = tree.find(right - len(new) + (end - start))
         right += tree.chars[last + tree.leaves]
-    for i in range(first + 1, last + 1):
-        tree.put(i, 0, 0)
-    tree.put(first, right - left, count(text[left:right], encoder))
+    parts = segments(text[left:right])
+    tree.replace(first, last, [len(p) for p in parts], [count(p, encoder) for p in parts])
     return text, right - left
 
 
