@@ -2,21 +2,25 @@
 
 A setup run works from two shared folders: raw inputs and reference
 documents.  Their listings are DataFrames of ``(path, length,
-modification_time)``; ``file_inventory`` builds one from storage with Spark's
-``binaryFile`` source (file metadata only, contents never read), and the jobs
+modification_time)``; ``file_inventory`` builds one from storage, and the jobs
 below work on any DataFrame of that shape.
 """
 
 from __future__ import annotations
 
 import os
+import posixpath
+import uuid
 import zipfile
+from functools import reduce
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..tables import checkpoint_dir, read_table
+from ..sources.storage import default_storage, located
+from ..tables import checkpoint_dir, read_table, saved
 from ..workers import ship_package
 
 RAW_DIR = "/vol/opendata/raw_data"
@@ -26,24 +30,34 @@ DOC_DIR = "/vol/opendata/reference_docs"
 LOADABLE_MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt")
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing of the files under ``folder`` as ``(path, length, modification_time)``.
+def file_inventory(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Listing of all files under ``folder`` as ``(path, length, modification_time)``.
 
-    Only metadata columns are selected, so ``binaryFile`` never reads file
-    contents.  The source skips zero-byte files, which a download check
-    treats as absent anyway.  A missing folder gives an empty listing instead
-    of an error.
+    Empty files and names that start with ``_`` or ``.`` are listed too.  Tasks
+    list the folders of one depth at a time, so the driver holds no file names.
+    Paths begin as ``folder`` is written.  A missing folder gives no rows.
     """
-    schema = "path string, length bigint, modification_time timestamp"
-    try:
-        df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-              .load(folder))
-    except Exception as exc:  # the reader raises when the folder does not exist
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.select(F.regexp_replace("path", "^file:", "").alias("path"), "length",
-                     F.col("modificationTime").alias("modification_time"))
+    ship_package(spark)
+    storage = default_storage(spark)
+
+    def children(batches):
+        for pdf in batches:
+            for parent in pdf["path"]:
+                files, at = located(parent, storage)
+                found = files.get_file_info(fs.FileSelector(at, allow_not_found=True))
+                if found:
+                    yield pd.DataFrame({
+                        "path": [f"{parent.rstrip('/')}/{f.base_name}" for f in found],
+                        "length": pd.array([f.size if f.is_file else None for f in found], "Int64"),
+                        "modification_time": pd.to_datetime([f.mtime for f in found], utc=True)})
+
+    folders, levels = spark.createDataFrame([(folder,)], "path string"), []
+    while not levels or (recursive and not folders.isEmpty()):
+        level = saved(spark, folders.repartition("path").mapInPandas(
+            children, "path string, length bigint, modification_time timestamp"), "listing")
+        levels.append(level.where("length IS NOT NULL"))
+        folders = level.where("length IS NULL").select("path")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def children_of(listing: DataFrame, folder: str) -> DataFrame:
@@ -117,46 +131,36 @@ def archive_member_plan(members: DataFrame) -> DataFrame:
                           member_loadable("member", outcome).alias("loadable"))
 
 
-def _list_members(batches):
-    for pdf in batches:
-        rows = []
-        for path in pdf["archive_path"]:
-            if not os.path.exists(path) or os.path.getsize(path) == 0:
-                continue
-            with zipfile.ZipFile(path) as zf:
-                for info in zf.infolist():
-                    rows.append((path, info.filename, int(info.file_size)))
-        yield pd.DataFrame(rows, columns=["archive_path", "member", "size_bytes"])
-
-
-def _safe_target(dest: str, stem: str, member: str) -> str | None:
-    root = os.path.realpath(os.path.join(dest, stem))
-    target = os.path.realpath(os.path.join(root, member))
-    return target if target.startswith(root + os.sep) else None
+def _list_members(storage: str):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for path in pdf["archive_path"]:
+                files, at = located(path, storage)
+                if not files.get_file_info(at).size:  # missing or empty
+                    continue
+                with files.open_input_file(at) as packed, zipfile.ZipFile(packed) as zf:
+                    rows += [(path, info.filename, int(info.file_size)) for info in zf.infolist()]
+            yield pd.DataFrame(rows, columns=["archive_path", "member", "size_bytes"])
+    return run
 
 
-def _write_members(dest: str):
+def _write_members(dest: str, storage: str):
     def run(batches):
         for pdf in batches:
-            out = []
             for path, member, outcome in zip(pdf["archive_path"], pdf["member"], pdf["outcome"]):
-                written = outcome
                 if outcome == "extracted":
-                    stem = os.path.splitext(os.path.basename(path))[0]
-                    target = _safe_target(dest, stem, member)
-                    if target is None:
-                        written = "refused"
-                    else:
-                        os.makedirs(os.path.dirname(target), exist_ok=True)
-                        tmp = f"{target}.part-{os.getpid()}"
-                        with zipfile.ZipFile(path) as zf, zf.open(member) as src, \
-                                open(tmp, "wb") as dst:
-                            while chunk := src.read(1 << 22):
-                                dst.write(chunk)
-                        os.replace(tmp, target)
-                out.append(written)
-            yield pd.DataFrame({"archive_path": pdf["archive_path"], "member": pdf["member"],
-                                "outcome": out})
+                    stem = os.path.splitext(posixpath.basename(path))[0]
+                    files, at = located(path, storage)
+                    out, target = located(f"{dest.rstrip('/')}/{stem}/{posixpath.normpath(member)}", storage)
+                    out.create_dir(posixpath.dirname(target), recursive=True)
+                    tmp = f"{target}.part-{uuid.uuid4().hex}"
+                    with files.open_input_file(at) as packed, zipfile.ZipFile(packed) as zf, \
+                            zf.open(member) as src, out.open_output_stream(tmp) as dst:
+                        while chunk := src.read(1 << 22):
+                            dst.write(chunk)
+                    out.move(tmp, target)
+            yield pdf[["archive_path", "member", "outcome"]]
     return run
 
 
@@ -165,22 +169,23 @@ def extract_archives(spark: SparkSession, archive_paths: DataFrame, dest: str,
     """Unpack every member of many ZIP archives in parallel under ``dest``.
 
     ``archive_paths`` has one column ``archive_path`` of paths every executor
-    can read; ``dest`` must be a fresh shared folder.  Member lists are read
+    can open, local or URIs; ``dest`` must be a fresh shared folder.  Member lists are read
     first (central directories only), then members are spread over tasks, so
     a large archive is unpacked by many tasks at once.  Each member streams to
     a temporary name and is renamed into place, so a retried task rewrites the
-    same file.  Members that would land outside ``dest`` are refused.
+    same file.  Members with an absolute path or a ``..`` segment are refused.
     Returns ``(archive, member, size_bytes, outcome, loadable)``.
     """
     checkpoint_dir(spark)
     ship_package(spark)
+    storage = default_storage(spark)
     listed = archive_paths.select("archive_path").mapInPandas(
-        _list_members, "archive_path string, member string, size_bytes bigint")
+        _list_members(storage), "archive_path string, member string, size_bytes bigint")
     planned = listed.withColumn("outcome", member_outcome("member")).checkpoint()
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     done = (planned.repartition(n, "archive_path", "member")
             .select("archive_path", "member", "outcome")
-            .mapInPandas(_write_members(dest), "archive_path string, member string, outcome string")
+            .mapInPandas(_write_members(dest, storage), "archive_path string, member string, outcome string")
             .checkpoint())
     res = planned.drop("outcome").join(done, ["archive_path", "member"])
     return res.select(F.element_at(F.split("archive_path", "/"), -1).alias("archive"), "member",

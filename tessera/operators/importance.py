@@ -48,7 +48,7 @@ def stop_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every stop; an edge weighs as much as trips ride it."""
     tune_session(spark)
     node = F.struct("feed", "stop_id")
-    rides = stop_times_by_trip(spark, folder).where(F.col("seq").isNotNull()).select(
+    rides = stop_times_by_trip(spark, folder, "stop_id").where(F.col("seq").isNotNull()).select(
         node.alias("src"), F.lead(node).over(Window.partitionBy(*TRIP).orderBy("seq")).alias("dst"))
     edges = rides.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("weight"))

@@ -21,7 +21,7 @@ NODE = ["feed", "stop_id"]
 
 def trip_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct directed edges ``(feed, src, dst)`` between consecutive stops of a trip."""
-    st = stop_times_by_trip(spark, folder).where(F.col("seq").isNotNull())
+    st = stop_times_by_trip(spark, folder, "stop_id").where(F.col("seq").isNotNull())
     w = Window.partitionBy(*TRIP).orderBy("seq")
     return (st.select("feed", F.col("stop_id").alias("src"),
                       F.lead("stop_id").over(w).alias("dst"))

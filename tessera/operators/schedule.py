@@ -14,31 +14,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import as_double, as_int, gtfs_seconds, trimmed_or_null
-from ..tables import read_distinct, read_distinct_by, tune_session
+from ..tables import read_distinct, read_distinct_by, read_table, tune_session
 
 TRIP = ["feed", "trip_id"]
 
 
-def parsed_stop_times(df: DataFrame) -> DataFrame:
-    """Stop times with integer sequence and times in seconds."""
-    return df.select(
-        "feed", "trip_id", "stop_id", "arrival_time", "departure_time",
-        "pickup_type", "drop_off_type", "shape_dist_traveled", "stop_sequence",
-        as_int("stop_sequence").alias("seq"),
-        gtfs_seconds("arrival_time").alias("arr_s"),
-        gtfs_seconds("departure_time").alias("dep_s"))
+def stop_times_by_trip(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct stop times, partitioned by trip, with the sequence as a number ``seq``.
 
-
-def stop_times_by_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct stop times, parsed, partitioned by trip."""
-    return parsed_stop_times(read_distinct_by(spark, folder, "gtfs_stop_times", *TRIP))
+    Only the named ``columns`` are read besides trip and sequence.  Times among
+    them are given in seconds too, as ``arr_s`` and ``dep_s``.
+    """
+    st = read_distinct_by(spark, folder, "gtfs_stop_times", *TRIP, columns=("stop_sequence", *columns))
+    times = {"arrival_time": "arr_s", "departure_time": "dep_s"}
+    return st.select("*", as_int("stop_sequence").alias("seq"),
+                     *[gtfs_seconds(c).alias(name) for c, name in times.items() if c in columns])
 
 
 def trips_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trips with route, service and direction (blank direction as NULL)."""
-    return (read_distinct(spark, folder, "gtfs_trips")
-            .select("feed", "trip_id", "route_id", "service_id",
-                    trimmed_or_null("direction_id").alias("direction_id"))
+    return (read_table(spark, folder, "gtfs_trips")
+            .select(*TRIP, "route_id", "service_id", trimmed_or_null("direction_id").alias("direction_id"))
             .dropDuplicates(TRIP))
 
 
@@ -75,7 +71,7 @@ def trips_per_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_time_span(spark: SparkSession, folder: str) -> DataFrame:
     """First departure, last arrival, duration and distinct stop count of each trip."""
-    st = stop_times_by_trip(spark, folder)
+    st = stop_times_by_trip(spark, folder, "arrival_time", "departure_time")
     return (st.groupBy(*TRIP).agg(
         F.min_by("dep_s", "seq").alias("first_departure_s"),
         F.max_by("arr_s", "seq").alias("last_arrival_s"),
@@ -124,7 +120,7 @@ def trips_in_service_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_run_times(spark: SparkSession, folder: str) -> DataFrame:
     """Running time between consecutive stops of each trip, summarised per stop pair."""
-    st = stop_times_by_trip(spark, folder)
+    st = stop_times_by_trip(spark, folder, "stop_id", "arrival_time", "departure_time")
     w = Window.partitionBy(*TRIP).orderBy("seq")
     seg = (st.select("feed", "stop_id", "dep_s",
                      F.lead("stop_id").over(w).alias("to_stop"),
@@ -143,35 +139,28 @@ def segment_run_times(spark: SparkSession, folder: str) -> DataFrame:
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and longest departure gap per stop, route, direction and service.
 
-    The longest gap needs the departures in time order.  To keep a hub stop
-    from sorting in one task, departures are split by hour: gaps inside an
-    hour come from a window over (group, hour), gaps across hours from the
-    per-hour first and last departures, at most 48 rows per group.
+    Departures are counted per second first, with a map-side partial step.  A
+    service day has 172,800 seconds, so however busy a stop is, no group has
+    more rows than that to sort.
     """
     keys = ["feed", "stop_id", "route_id", "direction_id", "service_id"]
-    st = (read_distinct(spark, folder, "gtfs_stop_times")
-          .select("feed", "trip_id", "stop_id", gtfs_seconds("departure_time").alias("t"))
+    st = (read_distinct(spark, folder, "gtfs_stop_times", *TRIP, "stop_sequence", "stop_id", "departure_time")
+          .select(*TRIP, "stop_id", gtfs_seconds("departure_time").alias("t"))
           .where(F.col("t").isNotNull()))
-    dep = st.join(trips_dim(spark, folder), TRIP).withColumn("hb", F.floor(F.col("t") / 3600))
-    w_in = Window.partitionBy(*keys, "hb").orderBy("t")
-    inner = (dep.withColumn("gap", F.col("t") - F.lag("t").over(w_in))
-             .groupBy(*keys, "hb").agg(
-                 F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"),
-                 F.max("t").alias("hi"), F.max("gap").alias("gap_in")))
-    w_b = Window.partitionBy(*keys).orderBy("hb")
-    per_bucket = inner.withColumn("gap_cross", F.col("lo") - F.lag("hi").over(w_b))
-    return (per_bucket.groupBy(*keys).agg(
-        F.sum("n").alias("departures"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-        F.greatest(F.max("gap_in"), F.max("gap_cross")).alias("max_headway_s"))
+    moments = st.join(trips_dim(spark, folder), TRIP).groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("n"))
+    gap = F.col("t") - F.lag("t").over(Window.partitionBy(*keys).orderBy("t"))
+    return (moments.withColumn("gap", gap).groupBy(*keys).agg(
+        F.sum("n").alias("departures"), F.min("t").alias("lo"), F.max("t").alias("hi"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("max_headway_s"))
         .where(F.col("departures") >= 2)
-        .select(*keys, F.col("departures").cast("long"),
+        .select(*keys, "departures",
                 ((F.col("hi") - F.col("lo")) / (F.col("departures") - 1)).alias("mean_headway_s"),
-                F.coalesce("max_headway_s", F.lit(0)).cast("long").alias("max_headway_s")))
+                "max_headway_s"))
 
 
 def route_stop_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ordered stop lists per route and direction, with their trip counts."""
-    st = stop_times_by_trip(spark, folder)
+    st = stop_times_by_trip(spark, folder, "stop_id")
     pats = st.groupBy(*TRIP).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("seq", "stop_id"))),
                     lambda s: s["stop_id"]).alias("pattern"))
@@ -349,7 +338,7 @@ def stop_times_enriched(spark: SparkSession, folder: str) -> DataFrame:
     tasks with its skew-join handling instead of sending it to one task.
     """
     tune_session(spark)
-    st = stop_times_by_trip(spark, folder)
+    st = stop_times_by_trip(spark, folder, "stop_id", "arrival_time", "departure_time")
     trips = (read_distinct(spark, folder, "gtfs_trips")
              .select("feed", "trip_id", "route_id", "service_id").dropDuplicates(TRIP))
     stops = (read_distinct(spark, folder, "gtfs_stops")

@@ -73,6 +73,15 @@ def _direct_children(listing: DataFrame, folder: str) -> DataFrame:
             .select(rest.alias("file_name"), F.col("length").cast("long")))
 
 
+def loadable_members(archive: str, members: DataFrame) -> set[str]:
+    """Members that a load uses.  Each refused one is logged with its archive."""
+    rows = members.where(F.col("loadable") | (F.col("outcome") == "refused")).select("member", "loadable").collect()
+    for r in rows:
+        if not r["loadable"]:
+            log.warning("%s: member %s would leave the folder and was refused", archive, r["member"])
+    return {r["member"] for r in rows if r["loadable"]}
+
+
 class TableInputs(Inputs):
     """Inputs staged as Parquet tables in ``folder``.
 
@@ -100,8 +109,9 @@ class TableInputs(Inputs):
 
     def feed_members(self, file_name: str, prefix: str) -> dict[str, DataFrame | None]:
         listed = self._t("feed_members").where(F.col("archive") == file_name)
-        top = {r["member"] for r in listed.where(member_loadable(
-            "member", member_outcome("member"))).select("member").collect()}
+        outcome = member_outcome("member")
+        top = loadable_members(file_name, listed.select(
+            "member", outcome.alias("outcome"), member_loadable("member", outcome).alias("loadable")))
         out: dict[str, DataFrame | None] = {}
         for m in MEMBERS:
             out[m] = (self._t(f"gtfs_{m}").where(F.col("feed") == prefix)
@@ -136,18 +146,17 @@ class FileInputs(Inputs):
         return self._manifest
 
     def file_sizes(self) -> DataFrame:
-        return _direct_children(file_inventory(self.spark, self.raw_dir), self.raw_dir)
+        return _direct_children(file_inventory(self.spark, self.raw_dir, recursive=False), self.raw_dir)
 
     def csv_rows(self, file_name: str) -> DataFrame:
         return read_csv(self.spark, f"{self.raw_dir}/{file_name}")
 
     def feed_members(self, file_name: str, prefix: str) -> dict[str, DataFrame | None]:
         dest = f"{self.work_dir}/unpacked-{uuid.uuid4().hex}"
-        os.makedirs(dest, exist_ok=True)
         paths = self.spark.createDataFrame([(f"{self.raw_dir}/{file_name}",)],
                                            "archive_path string")
         done = extract_archives(self.spark, paths, dest)
-        top = {r["member"] for r in done.where("loadable").select("member").collect()}
+        top = loadable_members(file_name, done)
         stem = os.path.splitext(file_name)[0]
         return {m: (read_member(self.spark, f"{dest}/{stem}", m)
                     .select(F.lit(prefix).alias("feed"), "*")
@@ -253,7 +262,8 @@ def run_setup(spark: SparkSession, inputs: Inputs, schema: str, mode: str = "qui
     ship_package(spark)
     entries = (inputs.manifest().where(F.col("tier").isin(*MODE_TIERS[mode]))
                .orderBy("tier", "kind", "file_name").collect())
-    sizes = {r["file_name"]: int(r["length"]) for r in inputs.file_sizes().collect()}
+    expected = inputs.file_sizes().join(inputs.manifest().select("file_name").distinct(), "file_name", "left_semi")
+    sizes = {r["file_name"]: int(r["length"]) for r in expected.collect()}
     light = [e for e in entries if e["tier"] == "light"]
     heavy = [e for e in entries if e["tier"] == "heavy"]
     missing = [e["file_name"] for e in light + heavy

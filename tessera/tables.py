@@ -33,15 +33,19 @@ def read_distinct(spark: SparkSession, folder: str, name: str, *columns: str) ->
     return (table.select(*columns) if columns else table).distinct()
 
 
-def read_distinct_by(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
+def read_distinct_by(spark: SparkSession, folder: str, name: str, *keys: str,
+                     columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rows, hash-partitioned on ``keys``.
 
+    ``columns``, when given, are read besides the keys, and no others.
+
     Used for tables whose later work groups or windows by the same keys (stop
     times by trip): the one shuffle that removes copies also co-locates each
     key, so the following aggregate or window needs no further exchange.
     Only for keys without heavy hitters (a trip has a bounded number of stops).
     """
-    return read_table(spark, folder, name).repartition(*keys).distinct()
+    table = read_table(spark, folder, name)
+    return (table.select(*keys, *columns) if columns else table).repartition(*keys).distinct()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
