@@ -28,6 +28,7 @@ def spark():
     s = (SparkSession.builder.master("local[4]")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
+         .config("spark.local.dir", os.path.join(scratch, "local"))
          .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .getOrCreate())
