@@ -1,9 +1,13 @@
 """Validation, enrichment, profiles and the combined facility table."""
 
+import math
+import random
+
 import pandas as pd
 import pytest
 
 from conftest import ODD, SMALL, assert_same_rows
+from tessera.functions.distance import with_cell
 from tessera.operators import profile, proximity, schedule, validation
 from tessera.plans import jobs
 
@@ -68,3 +72,30 @@ PROXIMITY = [
 @pytest.mark.parametrize("job,sql", PROXIMITY, ids=[c[0].__name__ for c in PROXIMITY])
 def test_proximity_matches_brute_force(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_nearest_stop_of_dense_and_far_points(spark):
+    """Far points meet as few stops as near ones, and ties go to the smaller feed and stop."""
+    rng = random.Random(5)
+    stops = [(f"f{i % 3}", f"s{i:04}", 45 + rng.random() / 50, -73 + rng.random() / 50) for i in range(600)]
+    stops += [("f0", "twin", *stops[7][2:]), ("f2", "north", 89.9, 10.0), ("f1", "pacific", -10.0, 179.99)]
+    points = [(i, 45 + rng.random() / 50, -73 + rng.random() / 50) for i in range(60)]
+    points += [(100, -45.0, 107.0), (101, -73.0, 45.0), (102, -10.0, -179.99), (103, 90.0, 0.0), (104, 0.001, 0.0), (105, *stops[7][2:])]
+    got = proximity.nearest_stops(spark, spark.createDataFrame(points, "id long, lat double, lon double"),
+                                  spark.createDataFrame(stops, "feed string, stop_id string, lat double, lon double"), ["id"])
+
+    def metres(a, b):
+        p, q, d = math.radians(a[0]), math.radians(b[0]), math.radians(b[1]) - math.radians(a[1])
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(d / 2) ** 2
+        return 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(h)))
+
+    expected = {i: min((metres(at, s[2:]), s[0], s[1]) for s in stops) for i, *at in points}
+    rows = {r.id: r for r in got.collect()}
+    assert rows.keys() == expected.keys()
+    for i, (distance, feed, stop) in expected.items():
+        assert (rows[i].feed, rows[i].stop_id) == (feed, stop)
+        assert math.isclose(rows[i].distance_m, distance, rel_tol=1e-9, abs_tol=1e-3)
+    p, s = (spark.createDataFrame(x, y) for x, y in ((points, "id long, lat double, lon double"), (stops, "feed string, stop_id string, lat double, lon double")))
+    edge = 2 / 4 ** proximity.FINEST
+    pairs = proximity._near_cells(with_cell(p, "lat", "lon", edge), with_cell(s, "lat", "lon", edge), 7)
+    assert pairs.groupBy("p").count().agg({"count": "max"}).first()[0] < 100
