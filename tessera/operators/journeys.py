@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.times import as_int, gtfs_seconds
 from ..tables import read_distinct, saved, tune_session
 from .calendars import running_trips
-from .proximity import nearest_stop_per_facility
+from .proximity import FACILITY, nearest_stops, quebec_facility_points, stop_points
 from .schedule import TRIP
 
 NODE = ["feed", "stop_id"]
@@ -84,7 +84,8 @@ def hospital_access_by_transit(spark: SparkSession, folder: str, date: str = "20
     """
     tune_session(spark)
     hospitals = read_distinct(spark, folder, "facility_rows", "source_file", "Index", "Facility_Type").where("Facility_Type = 'hospitals'")
-    goal = (nearest_stop_per_facility(spark, folder).join(hospitals.select("source_file", F.col("Index").alias("index")), ["source_file", "index"], "left_semi")
+    places = quebec_facility_points(spark, folder).join(hospitals.select("source_file", F.col("Index").alias("index")), FACILITY, "left_semi")
+    goal = (nearest_stops(spark, places, stop_points(spark, folder), FACILITY)
             .select(*NODE, F.lit(by_s).cast("long").alias("time")).distinct())
     trips = running_trips(spark, folder).where(F.col("service_date") == F.lit(date).cast("date"))
     return latest_departures(spark, timetable(spark, folder, trips), goal).select(*NODE, F.col("time").alias("latest_departure_s"))
