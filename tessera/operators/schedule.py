@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import as_double, as_int, gtfs_seconds, trimmed_or_null
-from ..tables import read_distinct, read_distinct_by, read_table, tune_session
+from ..tables import read_distinct, read_distinct_by, read_table, saved, tune_session
 
 TRIP = ["feed", "trip_id"]
 
@@ -25,6 +25,7 @@ def stop_times_by_trip(spark: SparkSession, folder: str, *columns: str) -> DataF
     Only the named ``columns`` are read besides trip and sequence.  Times among
     them are given in seconds too, as ``arr_s`` and ``dep_s``.
     """
+    tune_session(spark)
     st = read_distinct_by(spark, folder, "gtfs_stop_times", *TRIP, columns=("stop_sequence", *columns))
     times = {"arrival_time": "arr_s", "departure_time": "dep_s"}
     return st.select("*", as_int("stop_sequence").alias("seq"),
@@ -143,6 +144,7 @@ def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     service day has 172,800 seconds, so however busy a stop is, no group has
     more rows than that to sort.
     """
+    tune_session(spark)
     keys = ["feed", "stop_id", "route_id", "direction_id", "service_id"]
     st = (read_distinct(spark, folder, "gtfs_stop_times", *TRIP, "stop_sequence", "stop_id", "departure_time")
           .select(*TRIP, "stop_id", gtfs_seconds("departure_time").alias("t"))
@@ -216,25 +218,31 @@ def gtfs_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Broken references between the members of each feed, one row per feed and check."""
+    """Broken references between the members of each feed, one row per feed and check.
+
+    Stop times are shuffled once, by trip.  The checks of their stops need only the
+    counts per stop.
+    """
+    tune_session(spark)
     routes = read_distinct(spark, folder, "gtfs_routes")
     trips = read_distinct(spark, folder, "gtfs_trips")
     stops = read_distinct(spark, folder, "gtfs_stops").select("feed", "stop_id").distinct()
-    st = read_distinct(spark, folder, "gtfs_stop_times")
+    st = read_table(spark, folder, "gtfs_stop_times").repartition(*TRIP).distinct()
     route_keys = routes.select("feed", "route_id").distinct()
     trip_keys = trips.select("feed", "trip_id").distinct()
+    known = trip_keys.withColumn("known", F.lit(True))
+    visits = saved(spark, st.join(known, TRIP, "left").groupBy("feed", "stop_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("known").isNull()).alias("lost")), "stop-visits")
     checks = [
         ("trip_without_route", trips.join(route_keys, ["feed", "route_id"], "left_anti")
          .groupBy("feed").agg(F.countDistinct("trip_id").alias("v"))),
-        ("stop_time_without_trip", st.join(trip_keys, TRIP, "left_anti")
-         .groupBy("feed").agg(F.count(F.lit(1)).alias("v"))),
-        ("stop_time_without_stop", st.join(stops, ["feed", "stop_id"], "left_anti")
-         .groupBy("feed").agg(F.count(F.lit(1)).alias("v"))),
+        ("stop_time_without_trip", visits.groupBy("feed").agg(F.sum("lost").alias("v"))),
+        ("stop_time_without_stop", visits.join(stops, ["feed", "stop_id"], "left_anti")
+         .groupBy("feed").agg(F.sum("n").alias("v"))),
         ("route_without_trip", route_keys.join(trips.select("feed", "route_id").distinct(),
                                                ["feed", "route_id"], "left_anti")
          .groupBy("feed").agg(F.count(F.lit(1)).alias("v"))),
-        ("stop_without_visit", stops.join(st.select("feed", "stop_id").distinct(),
-                                          ["feed", "stop_id"], "left_anti")
+        ("stop_without_visit", stops.join(visits, ["feed", "stop_id"], "left_anti")
          .groupBy("feed").agg(F.count(F.lit(1)).alias("v"))),
     ]
     feeds = route_keys.select("feed").distinct()
