@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import time
 
-from tessera.tables import saved
+from tessera.tables import saved, tune_session
 
 
 def shuffle_files(spark) -> set[str]:
@@ -21,3 +21,10 @@ def test_saved_rows_free_their_shuffles(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert rows.count() == 10_000
+
+
+def test_a_task_reads_a_small_part_of_a_large_file(spark, tmp_path):
+    path = str(tmp_path / "numbers.parquet")
+    spark.range(0, 5_000_000, numPartitions=1).selectExpr("rand(1) AS x").write.parquet(path)
+    tune_session(spark)
+    assert spark.read.parquet(path).rdd.getNumPartitions() >= 8
