@@ -74,7 +74,7 @@ def transit_stop_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of each feed's network of trips and parent stations."""
     tune_session(spark)
     stops = read_distinct(spark, folder, "gtfs_stops")
-    st_nodes = read_distinct(spark, folder, "gtfs_stop_times").select(*NODE)
+    st_nodes = read_distinct(spark, folder, "gtfs_stop_times", *NODE)
     nodes = stops.select(*NODE).unionByName(st_nodes).distinct()
     parent = (stops.where(F.trim("parent_station") != "")
               .select("feed", F.col("stop_id").alias("src"),

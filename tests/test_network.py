@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from conftest import ODD, SMALL
+from test_connections import shuffled_rows
 from tessera.operators import network
+from tessera.tables import read_table
 
 
 def _edges(folder):
@@ -78,3 +80,9 @@ def test_component_is_named_after_a_given_node(spark):
     edges = spark.createDataFrame([("f", "b", "a"), ("f", "c", "a")], "feed string, src string, dst string")
     got = sorted(tuple(r) for r in network.components(spark, nodes, edges).collect())
     assert got == [("f", "b", "b", 2), ("f", "c", "b", 2), ("f", "d", "d", 1)]
+
+
+def test_stop_times_are_shuffled_as_stops_to_list_the_nodes(spark):
+    found = network.transit_stop_components(spark, SMALL)
+    found.collect()
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < read_table(spark, SMALL, "gtfs_stop_times").count()
