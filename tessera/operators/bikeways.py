@@ -16,10 +16,12 @@ from ..functions.region import region_match
 from ..sources.gpkg import decode_geometry
 from ..tables import read_table, saved, tune_session
 
-#: Edge of the finest cells in metres, and the longest piece a line is cut into.
+#: Edge of the cells in metres after ``STEPS`` steps.
 EDGE_M = 2_000.0
 #: Each step divides a cell's edge by this; the first cells are larger than the Earth.
 SPLIT, STEPS = 4, 8
+#: Further steps at most, taken where cells would hold more lines than this on average.
+MORE_STEPS, CELL_LINES = 5, 8
 
 # Comfort class of each bikeway type, as delivered.
 COMFORT = {"cycle track": "high", "local street bikeway": "high", "bike path": "high",
@@ -29,34 +31,54 @@ COMFORT = {"cycle track": "high", "local street bikeway": "high", "bike path": "
 JOIN_M = 1.0
 
 
-def _cell(point: Column, x: str, y: str) -> list[Column]:
-    return [F.floor(point["x"] / EDGE_M).alias(x), F.floor(point["y"] / EDGE_M).alias(y)]
+def _edge(steps: int) -> float:
+    """Edge in metres of the cells after so many steps, which is also the longest piece a line is cut into."""
+    return EDGE_M * SPLIT ** (STEPS - steps)
 
 
-def _coarser(cells: DataFrame, x: str, y: str, step: int, names: list[str]) -> DataFrame:
-    """Distinct cells after ``step``, with the cells that hold them one step before (``names``)."""
-    size = SPLIT ** (STEPS - step)
+def _cell(point: Column, x: str, y: str, edge: float) -> list[Column]:
+    return [F.floor(point["x"] / edge).alias(x), F.floor(point["y"] / edge).alias(y)]
+
+
+def _length(s: str) -> Column:
+    a, b = F.col(s)["a"], F.col(s)["b"]
+    return F.hypot(b["x"] - a["x"], b["y"] - a["y"])
+
+
+def steps_for(lines: DataFrame) -> int:
+    """Steps after which cells hold few ``lines``, but are no smaller than most lines are long."""
+    further = range(STEPS, STEPS + MORE_STEPS + 1)
+    total, length, *cells = lines.agg(F.count(F.lit(1)), F.avg(_length("s")), *[
+        F.approx_count_distinct(F.struct("kind", *_cell(F.col("s.a"), "x", "y", _edge(steps)))) for steps in further]).first()
+    fitting = [steps for steps in further if steps == STEPS or _edge(steps) >= (length or 0)]
+    return next((steps for steps, n in zip(fitting, cells) if n * CELL_LINES >= total), fitting[-1])
+
+
+def _coarser(cells: DataFrame, x: str, y: str, before: int, names: list[str]) -> DataFrame:
+    """Distinct cells so many steps ``before``, with the cells that hold them one step earlier (``names``)."""
+    size = SPLIT ** before
     here = cells.select("kind", F.floor(F.col(x) / size).alias(x), F.floor(F.col(y) / size).alias(y)).distinct()
     return here.select("*", *[F.floor(F.col(c) / SPLIT).alias(n) for c, n in zip((x, y), names)])
 
 
-def near_cells(points: DataFrame, lines: DataFrame) -> DataFrame:
+def near_cells(points: DataFrame, lines: DataFrame, steps: int) -> DataFrame:
     """``kind, px, py, lx, ly``: the cells of lines that may hold the nearest line of a point cell.
 
     ``points`` holds ``kind, px, py`` and ``lines`` holds ``kind, lx, ly``, the cell where a piece starts.
+    They are cells after ``steps`` steps.
     """
     pairs = None
-    for step in range(STEPS + 1):
-        p, q = _coarser(points, "px", "py", step, ["ux", "uy"]), _coarser(lines, "lx", "ly", step, ["vx", "vy"])
+    for step in range(steps + 1):
+        p, q = _coarser(points, "px", "py", steps - step, ["ux", "uy"]), _coarser(lines, "lx", "ly", steps - step, ["vx", "vy"])
         if pairs is None:
             pairs = p.drop("ux", "uy").join(q.drop("vx", "vy"), "kind")
         else:
             up = pairs.select("kind", *[F.col(a).alias(b) for a, b in zip(("px", "py", "lx", "ly"), ("ux", "uy", "vx", "vy"))])
             pairs = up.join(p, ["kind", "ux", "uy"]).join(q, ["kind", "vx", "vy"])
-        size = EDGE_M * SPLIT ** (STEPS - step)
+        size = _edge(step)
         dx, dy = F.abs(F.col("px") - F.col("lx")), F.abs(F.col("py") - F.col("ly"))
         # A piece may leave the cell of its start by its own length, and rounding by less than a metre.
-        least = F.hypot(F.greatest(dx - 1, F.lit(0)) * size, F.greatest(dy - 1, F.lit(0)) * size) - EDGE_M - 1
+        least = F.hypot(F.greatest(dx - 1, F.lit(0)) * size, F.greatest(dy - 1, F.lit(0)) * size) - _edge(steps) - 1
         most = F.hypot((dx + 1) * size, (dy + 1) * size)
         bound = F.min(most).over(Window.partitionBy("kind", "px", "py"))
         pairs = pairs.withColumn("bound", bound).where(least <= F.col("bound")).select("kind", "px", "py", "lx", "ly")
@@ -77,14 +99,17 @@ def nearest_lines(spark: SparkSession, points: DataFrame, lines: DataFrame, kind
     ``points`` holds ``id`` and ``p`` (``x``, ``y`` in metres), ``lines`` holds ``fid``, ``kind`` and a segment ``s``
     from ``a`` to ``b``.
     """
-    a, b = F.col("s.a"), F.col("s.b")
-    pieces = F.greatest(F.ceil(F.hypot(b["x"] - a["x"], b["y"] - a["y"]) / EDGE_M), F.lit(1))
+    # Of equal segments only the smallest ``fid`` can be the nearest.
+    lines = saved(spark, lines.groupBy("kind", "s").agg(F.min("fid").alias("fid")), "line-segments")
+    steps = steps_for(lines)
+    edge, a, b = _edge(steps), F.col("s.a"), F.col("s.b")
+    pieces = F.greatest(F.ceil(_length("s") / edge), F.lit(1))
     cut = lines.withColumn("n", pieces).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     start = F.struct(*[(a[c] + (b[c] - a[c]) * F.col("i") / F.col("n")).alias(c) for c in "xy"])
-    placed = saved(spark, cut.select("fid", "kind", "s", *_cell(start, "lx", "ly")).distinct(), "line-cells")
-    here = saved(spark, points.select("id", "p", *_cell(F.col("p"), "px", "py")), "point-cells")
+    placed = saved(spark, cut.select("fid", "kind", "s", *_cell(start, "lx", "ly", edge)).distinct(), "line-cells")
+    here = saved(spark, points.select("id", "p", *_cell(F.col("p"), "px", "py", edge)), "point-cells")
     point_cells = here.select("px", "py").distinct().withColumn("kind", F.explode(F.array(*map(F.lit, kinds))))
-    pairs = near_cells(point_cells, placed.select("kind", "lx", "ly").distinct())
+    pairs = near_cells(point_cells, placed.select("kind", "lx", "ly").distinct(), steps)
     measured = here.join(pairs, ["px", "py"]).join(placed, ["kind", "lx", "ly"]).select(
         "id", "kind", F.struct(_distance(F.col("p"), a, b).alias("distance"), "fid").alias("near"))
     return measured.groupBy("id", "kind").agg(F.min("near").alias("near")).select("id", "kind", "near.fid", "near.distance")

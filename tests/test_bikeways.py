@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL
 from tessera.functions.geometry import EPSG_3347, project
-from tessera.operators.bikeways import connected_lines, cycling_network_components, nearest_lines, school_bikeway_access
+from tessera.operators.bikeways import connected_lines, cycling_network_components, nearest_lines, school_bikeway_access, steps_for
 
 
 def distance(p, a, b):
@@ -38,6 +38,23 @@ def test_every_line_measured(spark):
         assert fid == best[1] and metres == pytest.approx(best[0], abs=1e-6)
 
 
+def test_cells_are_smaller_where_lines_are_dense(spark):
+    """3,000 lines of 5 m within one square kilometre, and the same lines spread over 100 km."""
+    rng = random.Random(5)
+    places = [(rng.random(), rng.random()) for _ in range(3000)]
+
+    def lines(width):
+        return [(i, "a", ((x * width, y * width), (x * width + 3, y * width + 4))) for i, (x, y) in enumerate(places)]
+
+    shape = "fid long, kind string, s struct<a: struct<x: double, y: double>, b: struct<x: double, y: double>>"
+    dense = spark.createDataFrame(lines(1000), shape)
+    assert steps_for(dense) > steps_for(spark.createDataFrame(lines(100_000), shape))
+    points = [(i, (rng.uniform(-200, 1200), rng.uniform(-200, 1200))) for i in range(20)]
+    got = nearest_lines(spark, spark.createDataFrame(points, "id long, p struct<x: double, y: double>"), dense, ["a"])
+    found = {r.id: r.fid for r in got.collect()}
+    assert found == {i: min((distance(p, *s), f) for f, _, s in lines(1000))[1] for i, p in points}
+
+
 def test_projection(spark):
     places = [(-71.2, 46.8), (-73.6, 45.5), (-79.7, 62.5), (-91.8666666, 63.390675)]
     got = spark.createDataFrame(places, "lon double, lat double").select("lon", "lat", project(F.col("lon"), F.col("lat"), EPSG_3347).alias("p"))
