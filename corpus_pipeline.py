@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import contamination, jaccard, language, packing, secrets
+from tessera.llm.leaders import bounded
 from tessera.tables import read_table, saved
 
 #: Least share of the probability for the predicted language.
@@ -38,9 +39,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     id are in different groups, so each of them stays too.
     """
     key = free_name(docs, "text_key")
+    pair = ["doc_id", key]
     named = docs.where(F.col("doc_id").isNotNull()).withColumn(key, F.xxhash64("text"))
-    return (named.join(jaccard.first_documents(spark, docs).withColumnRenamed("text_key", key), ["doc_id", key], "left_semi")
-            .dropDuplicates(["doc_id", key]).select(docs.columns)
+    first = saved(spark, jaccard.first_documents(spark, docs).withColumnRenamed("text_key", key), "first-documents")
+    # Most rows stay as they are.  Only the ids of the others are looked up, so texts need no shuffle.
+    copies = free_name(docs, "copies")
+    ids = saved(spark, named.groupBy(*pair).agg(F.count(F.lit(1)).alias(copies)), "document-ids")
+    repeated = saved(spark, ids.where(F.col(copies) > 1).join(first, pair, "left_semi").select(*pair), "repeated-ids")
+    others = saved(spark, ids.join(first, pair, "left_anti").select(*pair).unionByName(repeated), "other-ids")
+    return (named.join(bounded(others), pair, "left_anti").select(docs.columns)
+            .unionByName(named.join(bounded(repeated), pair, "left_semi").dropDuplicates(pair).select(docs.columns))
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 

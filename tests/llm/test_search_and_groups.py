@@ -6,7 +6,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 
-from tessera.llm import contamination, jaccard, mtree
+from tessera.llm import contamination, jaccard, leaders, mtree
 from tessera.llm.shingles import shingle_sets
 
 
@@ -116,6 +116,20 @@ def test_one_of_each_group_keeps_unrelated_texts_of_one_id(spark):
         [(1, one), (1, two), (3, three), (5, None), (5, ""), (None, one), (None, one)], key=str)
 
 
+def test_texts_are_compared_in_steps(spark, monkeypatch):
+    """Only a part of the texts is shuffled at a time, and no link is lost between the parts."""
+    monkeypatch.setattr(leaders, "STEP_PAIRS", 5)
+    purposes, write = [], leaders.saved
+    monkeypatch.setattr(leaders, "saved", lambda spark, df, purpose: purposes.append(purpose) or write(spark, df, purpose))
+    texts = {10 * i + j: " ".join([f"g{i}w{k}" for k in range(50)] + [f"own{i}-{j}"]) for i in range(8) for j in range(4)}
+    docs = spark.createDataFrame([*texts.items(), (11, texts[11]), (None, texts[0]), (0, texts[0])], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(spark, docs.where("doc_id IS NOT NULL")).collect()}
+    assert got == groups(texts)
+    assert purposes.count("similarities") >= leaders.STEPS
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in kept) == [(False, 0), *[(True, 10 * i) for i in range(8)]]
+
+
 def test_groups_of_no_documents(spark):
     assert jaccard.similar_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
