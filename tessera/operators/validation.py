@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import _NUM_PATTERN, as_int, gtfs_seconds
-from ..tables import fresh_schema, overwrite_table, read_table, tune_session
+from ..tables import fresh_schema, overwrite_table, read_table, saved, tune_session
 
 TRIP = ["feed", "trip_id"]
 
@@ -54,7 +54,8 @@ def stop_times_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
     seq = as_int("stop_sequence")
     st = st.select("*", arr.alias("_arr"), dep.alias("_dep"), seq.alias("_seq"))
     known_trips = _marker(trips.select(*TRIP), "_trip_ok")
-    known_stops = _marker(stops.select("feed", "stop_id"), "_stop_ok")
+    # Saved, so that the join is one of plain shuffles, in which a hub stop's rows are split among tasks.
+    known_stops = saved(stops.sparkSession, _marker(stops.select("feed", "stop_id"), "_stop_ok"), "known-stops")
     st = (st.join(known_trips, TRIP, "left").join(known_stops, ["feed", "stop_id"], "left"))
     w = (Window.partitionBy(*TRIP).orderBy("_seq")
          .rangeBetween(Window.unboundedPreceding, -1))
