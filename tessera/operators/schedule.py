@@ -343,16 +343,17 @@ def stop_times_enriched(spark: SparkSession, folder: str) -> DataFrame:
     carries a large share of all stop times): the stops side is one row per
     stop, so adaptive execution broadcasts it when its measured size is under
     the broadcast threshold, and otherwise splits the hub's partition across
-    tasks with its skew-join handling instead of sending it to one task.
+    tasks with its skew-join handling instead of sending it to one task.  It
+    splits only joins of plain shuffles, so the stops are saved once they are distinct.
     """
     tune_session(spark)
     st = stop_times_by_trip(spark, folder, "stop_id", "arrival_time", "departure_time")
     trips = (read_distinct(spark, folder, "gtfs_trips")
              .select("feed", "trip_id", "route_id", "service_id").dropDuplicates(TRIP))
-    stops = (read_distinct(spark, folder, "gtfs_stops")
-             .select("feed", "stop_id", as_double("stop_lat").alias("stop_lat"),
-                     as_double("stop_lon").alias("stop_lon"))
-             .dropDuplicates(["feed", "stop_id"]))
+    stops = saved(spark, read_distinct(spark, folder, "gtfs_stops")
+                  .select("feed", "stop_id", as_double("stop_lat").alias("stop_lat"),
+                          as_double("stop_lon").alias("stop_lon"))
+                  .dropDuplicates(["feed", "stop_id"]), "stops")
     return (st.join(trips, TRIP)
             .join(stops, ["feed", "stop_id"], "left")
             .select("feed", "trip_id", F.col("seq").alias("stop_sequence"), "stop_id",
