@@ -164,8 +164,8 @@ def linked_pairs(spark: SparkSession, records: DataFrame, likely: float = LIKELY
 
 def linked_records(spark: SparkSession, records: DataFrame) -> DataFrame:
     """``source_file, index, place_index`` of every record; a place is named by its smallest index."""
-    places = component_labels(spark, linked_pairs(spark, records).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    found = places.select("node.*", F.col("component.index").alias("place_index"))
+    places = component_labels(spark, linked_pairs(spark, records).select(F.col("a").alias("src"), F.col("b").alias("dst")), large=True)
+    found = places.select("node.*", F.col("component.index").alias("place_index")).hint("merge")
     return records.select(*RECORD).join(found, RECORD, "left").select(*RECORD, F.coalesce("place_index", "index").alias("place_index"))
 
 
@@ -173,10 +173,10 @@ def merged_places(records: DataFrame, links: DataFrame) -> DataFrame:
     """One row per place: ``source_file, place_index, records, providers`` and the merged values.
 
     Each value is that of the most complete record that has one; ties go to the
-    smallest index.
+    smallest index.  No side of the join is broadcast: both have a row per record.
     """
     complete = sum(F.col(c).isNotNull().cast("int") for c in VALUES)
-    ranked = records.join(links, RECORD).withColumn("order", F.struct(-complete, "index"))
+    ranked = records.join(links.hint("merge"), RECORD).withColumn("order", F.struct(-complete, "index"))
     best = [F.min(F.when(F.col(c).isNotNull(), F.struct("order", c)))[c].alias(c) for c in VALUES]
     return ranked.groupBy("source_file", "place_index").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("provider").alias("providers"), *best)
