@@ -31,12 +31,18 @@ def _marker(keys: DataFrame, name: str) -> DataFrame:
     return keys.distinct().withColumn(name, F.lit(True))
 
 
-def _quarantine(flagged: DataFrame, cols: list[str], checks: list[tuple[str, Column]]) -> \
-        tuple[DataFrame, DataFrame]:
-    """Quarantine rows ``(cols..., reason, rows)`` and the clean distinct rows."""
+def _quarantine(flagged: DataFrame, cols: list[str], checks: list[tuple[str, Column]],
+                save: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Quarantine rows ``(cols..., reason, rows)`` and the clean distinct rows.
+
+    With ``save`` the rows are checked once and saved with their reasons, for
+    callers that read both results; otherwise each result checks them anew.
+    """
     reasons = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in checks]),
                        lambda r: r.isNotNull())
     tagged = flagged.select(*cols, "_n", reasons.alias("_reasons"))
+    if save:
+        tagged = saved(flagged.sparkSession, tagged, "checked-rows")
     bad = tagged.select(*cols, "_n", F.explode("_reasons").alias("reason")).select(
         *cols, "reason", F.when(F.col("reason") == "repeated_row", F.col("_n") - 1)
         .otherwise(F.col("_n")).cast("long").alias("rows"))
@@ -45,8 +51,8 @@ def _quarantine(flagged: DataFrame, cols: list[str], checks: list[tuple[str, Col
     return bad, clean
 
 
-def stop_times_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> \
-        tuple[DataFrame, DataFrame]:
+def stop_times_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame,
+                      save: bool = False) -> tuple[DataFrame, DataFrame]:
     """Quarantine and clean rows of raw stop times checked against trips and stops."""
     cols = stop_times.columns
     st = _with_counts(stop_times, *TRIP)
@@ -73,7 +79,7 @@ def stop_times_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
         ("unknown_stop", F.col("_stop_ok").isNull()),
         ("time_goes_back", F.coalesce(F.least("_arr", "_dep") < F.col("_prev"), F.lit(False))),
     ]
-    return _quarantine(st, cols, checks)
+    return _quarantine(st, cols, checks, save)
 
 
 _WS = r"^\s+|\s+$"
@@ -123,9 +129,10 @@ def _write_and_summarise(spark: SparkSession, bad: DataFrame, clean: DataFrame,
 
 def stop_times_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Failing stop-time rows per trip, sequence and reason; writes quarantine and clean tables."""
+    tune_session(spark)
     bad, clean = stop_times_checks(read_table(spark, folder, "gtfs_stop_times"),
                                    read_table(spark, folder, "gtfs_trips"),
-                                   read_table(spark, folder, "gtfs_stops"))
+                                   read_table(spark, folder, "gtfs_stops"), save=True)
     return _write_and_summarise(spark, bad, clean, "stop_times",
                                 ["feed", "trip_id", "stop_sequence"])
 

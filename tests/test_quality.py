@@ -45,6 +45,26 @@ def test_stop_times_checks_on_made_up_rows(spark):
     assert [(r["trip_id"], r["stop_sequence"]) for r in clean.collect()] == [("t", "1")]
 
 
+def test_stop_times_are_checked_once_for_both_tables(spark):
+    cols = ("feed string, trip_id string, arrival_time string, departure_time string, "
+            "stop_id string, stop_sequence string")
+    rows = [("f", "t", "08:00:00", "08:00:00", "a", "1"), ("f", "t", "08:00:00", "08:00:00", "a", "1"),
+            ("f", "t", "07:00:00", "07:00:00", "a", "2"), ("f", "t", None, None, None, "3"),
+            ("f", None, "09:00:00", "09:00:00", "a", "1"), (None, "t", "09:00:00", "09:00:00", "a", None)]
+    trips = spark.createDataFrame([("f", "t"), ("f", "t"), ("f", None)], "feed string, trip_id string")
+    stops = spark.createDataFrame([("f", "a"), ("f", "a"), ("f", None)], "feed string, stop_id string")
+    bad, clean = validation.stop_times_checks(spark.createDataFrame(rows, cols), trips, stops, save=True)
+    for found in (bad, clean):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Window" not in plan
+    assert {(r["feed"], r["trip_id"], r["stop_sequence"], r["reason"], r["rows"]) for r in bad.collect()} == {
+        ("f", "t", "1", "repeated_row", 1), ("f", "t", "2", "time_goes_back", 1), ("f", "t", "3", "unknown_stop", 1),
+        ("f", None, "1", "unknown_trip", 1), (None, "t", None, "unknown_trip", 1), (None, "t", None, "unknown_stop", 1)}
+    assert [r["stop_sequence"] for r in clean.collect()] == ["1"]
+    empty = spark.createDataFrame([], cols)
+    assert [found.count() for found in validation.stop_times_checks(empty, trips, stops, save=True)] == [0, 0]
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD])
 def test_column_profile_matches_pandas(spark, folder):
     got = {(r["table_name"], r["column_name"]): tuple(r)[2:]
