@@ -59,14 +59,15 @@ def stop_times_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame,
     arr, dep = gtfs_seconds("arrival_time"), gtfs_seconds("departure_time")
     seq = as_int("stop_sequence")
     st = st.select("*", arr.alias("_arr"), dep.alias("_dep"), seq.alias("_seq"))
-    known_trips = _marker(trips.select(*TRIP), "_trip_ok")
-    # Saved, so that the join is one of plain shuffles, in which a hub stop's rows are split among tasks.
-    known_stops = saved(stops.sparkSession, _marker(stops.select("feed", "stop_id"), "_stop_ok"), "known-stops")
-    st = (st.join(known_trips, TRIP, "left").join(known_stops, ["feed", "stop_id"], "left"))
     w = (Window.partitionBy(*TRIP).orderBy("_seq")
          .rangeBetween(Window.unboundedPreceding, -1))
     prev_max = F.max(F.greatest("_arr", "_dep")).over(w)
     st = st.withColumn("_prev", F.when(F.col("_seq").isNotNull(), prev_max))
+    known_trips = _marker(trips.select(*TRIP), "_trip_ok")
+    # Saved, so that the join is one of plain shuffles, in which a hub stop's rows are split among tasks.
+    known_stops = saved(stops.sparkSession, _marker(stops.select("feed", "stop_id"), "_stop_ok"), "known-stops")
+    # After the window, whose rows are sorted by trip already. Rows dealt out by stop then need not go back to their trips.
+    st = st.join(known_trips, TRIP, "left").join(known_stops, ["feed", "stop_id"], "left")
 
     def bad(raw: str, parsed: str) -> Column:
         return (F.col(raw) != "") & F.col(parsed).isNull()

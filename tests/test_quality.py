@@ -65,6 +65,19 @@ def test_stop_times_are_checked_once_for_both_tables(spark):
     assert [found.count() for found in validation.stop_times_checks(empty, trips, stops, save=True)] == [0, 0]
 
 
+def test_stop_times_dealt_out_by_stop_do_not_return_to_their_trips(spark):
+    tables = [spark.read.parquet(f"{SMALL}/gtfs_{name}.parquet") for name in ("stop_times", "trips", "stops")]
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = validation.stop_times_checks(*tables)[1]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    # Once for stop times by trip, stop times by stop, known trips and known stops.
+    assert plan.count("Exchange hashpartitioning(feed") == plan.count("Sort [feed") == 4
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD])
 def test_column_profile_matches_pandas(spark, folder):
     got = {(r["table_name"], r["column_name"]): tuple(r)[2:]
