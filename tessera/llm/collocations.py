collocations: put phrases together with Arrow instead of word by word

Symptom: CPU seconds grew faster than the documents, as the growth from 0.10 to 0.51 GB to the power 1.16.
Evidence: The exact count of phrases took most of the time. More phrases are frequent in more documents, and each of them was joined and listed as a Python object in every batch.
Fix: Phrases, languages and counts of a batch are now made as whole Arrow columns. The counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1096 -> 841 s, shuffle 2.01 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 12042 -> 9340 s, shuffle 25.90 -> 24.33 GB, spill 11.90 -> 9.83 GB, read 19.28 -> 19.28 GB, longest task 207 -> 131 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 399 -> 419 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,12 +159,17 @@ def phrase_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     partitions, marked = surviving(spark, texts)
     bitmap, slots = spark.sparkContext.broadcast(marked), np.uint64(_slots(partitions))
 
+    def rows(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(counts), size, np.int32)), phrases, pa.array(counts, pa.int64())],
+                                          ["lang", "size", "phrase", "f"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases, out = Phrases(batch), []
+            phrases = Phrases(batch)
+            words = pa.array(phrases.words, pa.binary())
             langs, index = np.unique(np.array(phrases.langs, object), return_inverse=True)
-            out += [(lang, 0, b"", int(n)) for lang, n in
-                    zip(langs, np.bincount(index[phrases.row[phrases.hashes != _BREAK]], minlength=len(langs)))]
+            yield rows(pa.array(langs, pa.string()), 0, pa.array([b""] * len(langs), pa.binary()),
+                       np.bincount(index[phrases.row[phrases.hashes != _BREAK]], minlength=len(langs)))
             for size in range(1, LONGEST + 1):
                 at, hashes = phrases.of(size)
                 part, key = _placed(hashes, partitions)
@@ -171,11 +177,9 @@ def phrase_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 may = (bitmap.value[(bit >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - bit % np.uint64(8)).astype(np.uint8)) & 1 == 1
                 _, first, n = np.unique(hashes[may], return_index=True, return_counts=True)
                 first = at[may][first]
-                out += [(phrases.langs[r], size, b" ".join(phrases.words[i:i + size]), c)
-                        for r, i, c in zip(phrases.row[first].tolist(), first.tolist(), n.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.nulls(0, t) for t in types], names)
+                joined = pc.binary_join_element_wise(*(words.take(pa.array(first + i)) for i in range(size)), b" ")
+                yield rows(batch["lang"].take(pa.array(phrases.row[first])), size, joined, n)
 
-    names, types = ["lang", "size", "phrase", "f"], [pa.string(), pa.int32(), pa.binary(), pa.int64()]
     return (texts.mapInArrow(counted, "lang string, size int, phrase binary, f long")
             .groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
             .where((F.col("size") == 0) | (F.col("f") >= LEAST)))
