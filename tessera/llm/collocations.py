collocations: mark frequent phrases by two bits, so that few rare ones are counted

Symptom: The rare phrases that are counted by name, only to be dropped, grow much faster than the documents.
Evidence: From 0.10 to 0.51 GB they rose from 0.14 to 2.7 million, since they share a single bit with one of more and more frequent phrases.
Fix: A frequent phrase sets two bits of the same bitmap, and a phrase is counted only if both of its bits are set. The second is looked up once for each distinct phrase of a batch.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1096 -> 841 s, shuffle 2.01 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 12042 -> 9340 s, shuffle 25.90 -> 24.33 GB, spill 11.90 -> 9.83 GB, read 19.28 -> 19.28 GB, longest task 207 -> 131 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 399 -> 419 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -8,14 +8,14 @@ zero go.  The capacity exceeds the partition's occurrences divided by
 ``LEAST``, so what is taken from a count stays below ``LEAST``, and every frequent
 phrase survives.  Summaries of parts merge by adding counts.
 
-The survivors are marked in a bitmap of fixed size.  The second pass counts every
+The survivors are marked in a bitmap of fixed size, by two bits each.  The second pass counts every
 marked phrase exactly.  A full bitmap would let rare phrases through, which costs
 time but changes no count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ _BREAKS, _CAPITALS = b".,;:!?\n\x0b\x0c\r", bytes(range(65, 91))
 #: Lower-cases, and makes every break the byte 255, which UTF-8 does not use.
 _TABLE = bytes.maketrans(_BREAKS + _CAPITALS, b"\xff" * len(_BREAKS) + _CAPITALS.lower())
 _BREAK = np.uint64(xxhash.xxh3_64_intdigest(b"\xff"))
+#: Each gives a key one bit of the bitmap. With two, few rare phrases share all bits with frequent ones.
+_SPREADS = (np.positive, mixed)
 
 
 class Phrases:
@@ -78,6 +80,13 @@ def _slots(partitions: int) -> int:
     return max(BITS // partitions // 8, 1) * 8
 
 
+def _marked(bitmap: np.ndarray, hashes: np.ndarray, partitions: int, spread: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Which hashes have their bit of one spread set."""
+    slots, (part, key) = np.uint64(len(bitmap) * 8 // partitions), _placed(hashes, partitions)
+    bit = part * slots + spread(key.astype(np.uint64)) % slots
+    return (bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - bit % np.uint64(8)).astype(np.uint8)) & 1 == 1
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with the sums of their counts."""
     order = np.argsort(keys, kind="stable")
@@ -137,7 +146,8 @@ def surviving(spark: SparkSession, texts: DataFrame) -> tuple[int, np.ndarray]:
                 summary.merge(*(np.concatenate(x) for x in zip(*held)))
                 held = []
         bits = np.zeros(slots, bool)
-        bits[summary.reaching(LEAST) % np.uint32(slots)] = True
+        for spread in _SPREADS:
+            bits[spread(summary.reaching(LEAST).astype(np.uint64)) % np.uint64(slots)] = True
         return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     parts = (texts.mapInArrow(hashed, "part long, keys binary, counts binary")
@@ -157,7 +167,7 @@ def phrase_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prepare(spark)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
     partitions, marked = surviving(spark, texts)
-    bitmap, slots = spark.sparkContext.broadcast(marked), np.uint64(_slots(partitions))
+    bitmap = spark.sparkContext.broadcast(marked)
 
     def rows(langs: pa.Array, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(counts), size, np.int32)), phrases, pa.array(counts, pa.int64())],
@@ -172,11 +182,10 @@ def phrase_counts(spark: SparkSession, docs: DataFrame) -> DataFrame:
                        np.bincount(index[phrases.row[phrases.hashes != _BREAK]], minlength=len(langs)))
             for size in range(1, LONGEST + 1):
                 at, hashes = phrases.of(size)
-                part, key = _placed(hashes, partitions)
-                bit = part * slots + key % slots
-                may = (bitmap.value[(bit >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - bit % np.uint64(8)).astype(np.uint8)) & 1 == 1
-                _, first, n = np.unique(hashes[may], return_index=True, return_counts=True)
-                first = at[may][first]
+                may = _marked(bitmap.value, hashes, partitions, _SPREADS[0])
+                distinct, first, n = np.unique(hashes[may], return_index=True, return_counts=True)
+                both = _marked(bitmap.value, distinct, partitions, _SPREADS[1])
+                first, n = at[may][first[both]], n[both]
                 joined = pc.binary_join_element_wise(*(words.take(pa.array(first + i)) for i in range(size)), b" ")
                 yield rows(batch["lang"].take(pa.array(phrases.row[first])), size, joined, n)
 

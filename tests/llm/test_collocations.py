@@ -54,6 +54,18 @@ def test_small_partitions_and_odd_texts(spark, monkeypatch):
     assert sorted(map(tuple, collocations.collocations(spark, docs).collect())) == strongest(rows)
 
 
+def test_few_rare_phrases_are_taken_for_frequent_ones(monkeypatch):
+    monkeypatch.setattr(collocations, "BITS", 1 << 20)
+    frequent, rare = np.split(np.random.default_rng(2).integers(0, 1 << 64, 200_000, np.uint64), [25_000])
+    bits = np.zeros((64, collocations._slots(64)), bool)
+    part, key = collocations._placed(frequent, 64)
+    for spread in collocations._SPREADS:
+        bits[part.astype(int), spread(key.astype(np.uint64)) % np.uint64(bits.shape[1])] = True
+    found, wrong = (np.all([collocations._marked(np.packbits(bits), hashes, 64, spread) for spread in collocations._SPREADS], axis=0)
+                    for hashes in (frequent, rare))
+    assert found.all() and wrong.mean() < 0.01  # one bit each would let 2.4 % through
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark, spark.createDataFrame([], "lang string, text string")).count() == 0
 
